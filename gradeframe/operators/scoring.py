@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 STUDENT_PROBLEM = ["course_id", "file", "email", "problem_id"]
 
 
-def best_attempts(flagged: DataFrame) -> DataFrame:
+# Every function takes optional extra leading key columns (``keys``), so one
+# plan can score several policy scenarios side by side.
+
+
+def best_attempts(flagged: DataFrame, keys: tuple = ()) -> DataFrame:
     """Best kept score per (course, file, email, problem), chosen after the rules.
     ``attempts`` counts distinct rows, so repeated rows and several attendance
     matches count once."""
     return (
         flagged.where(F.col("kept") & F.col("email").isNotNull())
-        .groupBy(*STUDENT_PROBLEM)
+        .groupBy(*keys, *STUDENT_PROBLEM)
         .agg(F.max("score").alias("best_score"), F.count_distinct("row_no").alias("attempts"))
     )
 
 
-def file_divisors(best: DataFrame) -> DataFrame:
+def file_divisors(best: DataFrame, keys: tuple = ()) -> DataFrame:
     """Per file, the number of problems anyone validly attempted."""
-    return best.groupBy("course_id", "file").agg(F.count_distinct("problem_id").alias("divisor"))
+    return best.groupBy(*keys, "course_id", "file").agg(F.count_distinct("problem_id").alias("divisor"))
 
 
 # Scores are summed as exact decimals (of each score's shortest decimal form),
@@ -39,23 +43,23 @@ def exact_sum(col: str) -> F.Column:
     return F.sum(F.col(col).cast(EXACT_SUM_TYPE))
 
 
-def file_totals(best: DataFrame) -> DataFrame:
+def file_totals(best: DataFrame, keys: tuple = ()) -> DataFrame:
     """Normalized total per (course, file, email): best scores summed and divided
     by the file's divisor; unattempted problems count 0."""
-    sums = best.groupBy("course_id", "file", "email").agg(
+    sums = best.groupBy(*keys, "course_id", "file", "email").agg(
         exact_sum("best_score").alias("_sum"), F.count(F.lit(1)).alias("problems")
     )
     return (
-        sums.join(file_divisors(best), ["course_id", "file"])
-        .select("course_id", "file", "email",
+        sums.join(file_divisors(best, keys), [*keys, "course_id", "file"])
+        .select(*keys, "course_id", "file", "email",
                 (F.col("_sum").cast("double") / F.col("divisor")).alias("total"), "problems", "divisor")
     )
 
 
-def best_totals(totals: DataFrame) -> DataFrame:
+def best_totals(totals: DataFrame, keys: tuple = ()) -> DataFrame:
     """Highest file total per (course, email); scores of files are never mixed.
     ``best_file`` is the file giving it, the smallest name on ties."""
-    return totals.groupBy("course_id", "email").agg(
+    return totals.groupBy(*keys, "course_id", "email").agg(
         F.max("total").alias("best_total"),
         F.min_by("file", F.struct(-F.col("total"), F.col("file"))).alias("best_file"),
         F.count(F.lit(1)).alias("files"),

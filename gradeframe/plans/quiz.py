@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from gradeframe.operators import audit, gradebook, landing, rules, scoring
+from gradeframe.operators import analytics, audit, gradebook, landing, reports, rosters, rules, scoring
 from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
 from gradeframe.sources.tables import CourseTables
 
@@ -106,3 +106,37 @@ class QuizPlan:
     @cached_property
     def ungraded_violations(self) -> DataFrame:
         return audit.quiz_ungraded_violations(self.violations, self.ungraded)
+
+    # ---------------------------------------------------------------- analytics
+    @cached_property
+    def problem_topics(self) -> DataFrame:
+        return analytics.problem_topics(self.flagged, self.policy)
+
+    @cached_property
+    def topic_matrix(self) -> DataFrame:
+        return analytics.quiz_topic_matrix(self.best_attempts, self.problem_topics, self.file_totals, self.t.roster,
+                                           self.policy)
+
+    # ---------------------------------------------------------------- preparation
+    @cached_property
+    def class_rows(self) -> DataFrame:
+        return gradebook.class_list(self.t.gradebook, self.t.roster)
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        return rosters.timetable_slots(self.t.timetable)
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        return rosters.student_slots(self.class_rows, self.slots)
+
+    # ---------------------------------------------------------------- single-assignment reports
+    @cached_property
+    def problem_grades(self) -> DataFrame:
+        return reports.grade_problem_reports(self.t.problem_reports, self.t.total_reports, self.upload_targets,
+                                             self.assignments, self.class_rows)
+
+    @cached_property
+    def total_grades(self) -> DataFrame:
+        return reports.grade_total_reports(self.t.problem_reports, self.t.total_reports, self.upload_targets,
+                                           self.assignments, self.t.gradebook)
