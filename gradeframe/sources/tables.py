@@ -53,9 +53,28 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+# Inputs smaller than this are never spread: one task reads them fast enough.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread_if_undersplit(spark: SparkSession, df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Round-robin an input whose scan yields fewer splits than the cluster has
+    cores (e.g. one large file with a single row group), so the row-heavy
+    parsing that follows runs on every core. A scan of many files already has
+    enough splits and is returned unchanged, so this never adds a shuffle at scale."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < min_bytes:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_if_undersplit(spark, df) if spread else df
 
 
 @dataclass
