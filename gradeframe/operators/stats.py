@@ -25,13 +25,15 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, leve
     counts = vals.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("c"))
 
     cut_levels = [i / buckets for i in range(1, buckets)]
-    cuts = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.percentile_approx("v", cut_levels, accuracy)).alias("cuts"),
-    )
-    # bucket = number of cut points strictly below the value, so equal values share a bucket
-    bucketed = counts.join(cuts, g).withColumn(
-        "b", F.size(F.filter("cuts", lambda x: x < F.col("v"))))
+    if cut_levels:
+        cuts = vals.groupBy(*g).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.array_distinct(F.percentile_approx("v", cut_levels, accuracy)).alias("cuts"))
+        # bucket = number of cut points strictly below the value, so equal values share a bucket
+        bucketed = counts.join(cuts, g).withColumn("b", F.size(F.filter("cuts", lambda x: x < F.col("v"))))
+    else:
+        cuts = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
+        bucketed = counts.join(cuts, g).withColumn("b", F.lit(0))
     per_bucket = bucketed.groupBy(*g, "b").agg(F.sum("c").alias("bc"))
     wb = Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("cum_hi", F.sum("bc").over(wb)).withColumn(
