@@ -299,3 +299,7 @@ def grade_total_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     p = plan(spark, data_dir)
     return reports.merge_report_grades(p.problem_grades, p.total_grades, p.t.export_files)
+
+
+def attendance_rate_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.attendance_rate_by_section(plan(spark, data_dir).t.attendance)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeframe.functions import canonical_topic, seconds_between, topic_column
+from gradeframe.functions import canonical_topic, is_present, seconds_between, topic_column
 from gradeframe.operators.scoring import file_divisors
 from gradeframe.operators.stats import equal_width_histogram, exact_percentiles
 from gradeframe.policy import DEFAULT_POLICY, REASON_LATE, REASON_VERSION, QuizPolicy
@@ -270,3 +270,13 @@ def attempts_per_window(landed: DataFrame) -> DataFrame:
                 (F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(10))).alias("window_end"),
                 "attempts", "students")
     )
+
+
+def attendance_rate_by_section(attendance: DataFrame) -> DataFrame:
+    """Share of students marked present on each practical's attendance sheet."""
+    present = is_present("present_text")
+    return attendance.groupBy("course_id", "sheet").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(present, 1)).alias("present"),
+        F.count("time_out").alias("signed_out"),
+    ).withColumn("rate", F.col("present") / F.col("rows"))

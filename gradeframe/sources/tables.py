@@ -56,25 +56,41 @@ SCHEMAS: dict[str, T.StructType] = {
 # Inputs smaller than this are never spread: one task reads them fast enough.
 SPREAD_MIN_BYTES = 4 << 20
 
+# Row key of each table (rows equal on these are copies); spreading hashes on it.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    "gradebook": ("course_id", "row_no"),
+    "gradebook_columns": ("course_id", "position"),
+    "roster": ("course_id", "row_no"),
+    "timetable": ("course_id", "row_no"),
+    "attendance": ("course_id", "sheet", "row_no"),
+    "quiz_submissions": ("course_id", "file", "row_no"),
+    "problem_reports": ("course_id", "file", "row_no"),
+    "total_reports": ("course_id", "file", "row_no"),
+    "export_files": ("course_id", "file"),
+}
+
 
-def spread_if_undersplit(spark: SparkSession, df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Round-robin an input whose scan yields fewer splits than the cluster has
-    cores (e.g. one large file with a single row group), so the row-heavy
-    parsing that follows runs on every core. A scan of many files already has
-    enough splits and is returned unchanged, so this never adds a shuffle at scale."""
+def spread_if_undersplit(spark: SparkSession, df: DataFrame, keys: tuple[str, ...] = (),
+                         min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread an input whose scan yields fewer splits than the cluster has cores
+    (e.g. one large file with a single row group), so the row-heavy parsing that
+    follows runs on every core. Rows are hash-partitioned on their key, which is
+    deterministic on retry without the sort a round-robin spread needs. A scan
+    of many files already has enough splits and is returned unchanged, so this
+    never adds a shuffle at scale."""
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(str(size)) < min_bytes:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table ``<root>/<name>.parquet`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread_if_undersplit(spark, df) if spread else df
+    return spread_if_undersplit(spark, df, ROW_KEYS.get(name, ())) if spread else df
 
 
 @dataclass
