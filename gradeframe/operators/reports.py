@@ -9,10 +9,11 @@ small side, not a product of two large tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeframe.functions import parse_percent
+from gradeframe.operators.gradebook import IDENTITY, cell_at
 from gradeframe.operators.landing import FILE_KEY, usable_problem_reports, usable_total_reports
 from gradeframe.operators.scoring import exact_sum
 
@@ -109,3 +110,25 @@ def merge_report_grades(problem_grades: DataFrame, total_grades: DataFrame, expo
         .join(uploads, FILE_KEY, "left")
         .select("course_id", "header", "file", "uploaded_at", "row_no", "login", "points")
     )
+
+
+
+def report_import_rows(grades: DataFrame, targets: DataFrame, gradebook: DataFrame) -> DataFrame:
+    """Import layout of each graded report file: the gradebook's metadata rows
+    (with their cell at the file's column), then the file's rows in template
+    order. Columns are those of the quiz import plus ``file``; ``line`` numbers
+    the rows of one file (bounded by the course's enrollment)."""
+    files = grades.select(*FILE_KEY, "header").distinct().join(
+        targets.select(*FILE_KEY, "position"), FILE_KEY)
+    meta = (
+        gradebook.where(F.col("row_no") < 2).join(files, "course_id")
+        .select(*FILE_KEY, "row_no", *IDENTITY, "header", cell_at("cells", "position").alias("meta_text"),
+                F.lit(None).cast("double").alias("points"))
+    )
+    identity = gradebook.select("course_id", "row_no", *[c for c in IDENTITY if c != "login"])
+    students = grades.join(identity, ["course_id", "row_no"]).select(
+        *FILE_KEY, "row_no", *IDENTITY, "header", F.lit(None).cast("string").alias("meta_text"), "points")
+    w = Window.partitionBy(*FILE_KEY).orderBy("row_no", "login", F.col("points").asc_nulls_first())
+    return meta.unionByName(students).select(
+        *FILE_KEY, F.row_number().over(w).cast("long").alias("line"), "row_no", *IDENTITY, "header", "meta_text",
+        "points")
