@@ -11,7 +11,7 @@ open however large it is, so the last group is small.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,16 @@ def cut(ids: list[int], size: int) -> Iterator[tuple[int, int, int]]:
         start, stop = stop, stop + size
 
 
+def _later_round(level: int, size: int, nearly_full: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Packs the pieces of one group anew."""
+    def repack(key: tuple, table: pa.Table) -> pa.Table:
+        task = key[0].as_py()
+        pieces = {f.name: _numbers(table.column(f.name)) for f in list(_ARROW)[:5]}
+        return pa.Table.from_batches([_place(pieces, size, nearly_full, (level << 58) + (task << 34), task)])
+
+    return repack
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, nearly_full: int = NEARLY_FULL,
          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``piece``, ``start``,
@@ -115,15 +125,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, ne
     while groups > 1:
         groups, level = -(-groups // GROUPS_MERGED), level + 1
 
-        def next_round(key: tuple, table: pa.Table, level: int = level) -> pa.Table:
-            task = key[0].as_py()
-            first = (level << 58) + (task << 34)
-            return pa.Table.from_batches([_place({n: _numbers(table.column(n)) for n in names}, size, nearly_full,
-                                                 first, task)])
-
         closed.append(placed.where(~F.col("open")))
         still = placed.where("open").withColumn("task", F.floor(F.col("task") / GROUPS_MERGED).cast("bigint"))
-        placed = stored(still.groupBy("task").applyInArrow(next_round, T.StructType.fromDDL(FIELDS)))
+        placed = stored(still.groupBy("task").applyInArrow(_later_round(level, size, nearly_full), T.StructType.fromDDL(FIELDS)))
     for part in closed:
         placed = placed.unionByName(part)
     return placed.drop("open", "task")
