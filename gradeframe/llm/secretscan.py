@@ -54,10 +54,13 @@ thread throw timeout timestamp title token true type undefined unique update upl
 variable vector version void volatile while width window worker write xml yaml"""
 
 
+_TITLES = IDENTIFIERS.title().replace(" ", "")
+
+
 def novelty(candidate: str, before: str, after: str) -> float:
     """Compressed bytes per character that ``candidate`` adds to its surroundings,
     beyond what a repetition of known text of the same length would add."""
-    known = f"{IDENTIFIERS} {after} {before}".encode()
+    known = f"{IDENTIFIERS} {_TITLES} {after} {before}".encode()
     primed = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     return (len(primed.compress(candidate.encode())) - len(primed.compress(known[:len(candidate)]))) / len(candidate)
