@@ -1,6 +1,8 @@
 """Command line: run a named job, or a whole workflow, over a folder of landed tables.
 
     python -m gradeframe job grade_quiz /data/term /out/grade_quiz
+    python -m gradeframe land /exports /data/term --assignment 100001
+    python -m gradeframe grade-reports /data/term /out/reports /out/grade_table
     python -m gradeframe grade-quiz /data/term /out/quiz --grace 300
     python -m gradeframe prepare-quiz /data/term /out/prep --title "Quiz 1.5"
     python -m gradeframe list
@@ -13,7 +15,7 @@ import inspect
 import json
 
 from gradeframe import jobs
-from gradeframe.plans.runs import grade_quiz_run, quiz_preparation_run
+from gradeframe.plans.runs import grade_quiz_run, grade_reports_run, land_exports_run, quiz_preparation_run
 from gradeframe.policy import QuizPolicy
 from gradeframe.session import build_session
 from gradeframe.sinks.writers import write_table
@@ -40,6 +42,14 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--grace", type=float, default=0.0)
     q.add_argument("--no-attendance", action="store_true")
     q.add_argument("--no-version", action="store_true")
+    e = sub.add_parser("land")
+    e.add_argument("export_dir")
+    e.add_argument("data_dir")
+    e.add_argument("--assignment", default=None, help="id of the gradebook assignment that the grades go to")
+    g = sub.add_parser("grade-reports")
+    g.add_argument("data_dir")
+    g.add_argument("out_dir")
+    g.add_argument("grade_table")
     r = sub.add_parser("prepare-quiz")
     r.add_argument("data_dir")
     r.add_argument("out_dir")
@@ -55,6 +65,10 @@ def main(argv: list[str] | None = None) -> None:
         keys = ("course_id",) if "course_id" in df.columns else ()
         write_table(df, args.out_dir, keys)
         print(json.dumps({"job": args.name, "out": args.out_dir}))
+    elif args.command == "land":
+        print(json.dumps(land_exports_run(spark, args.export_dir, args.data_dir, args.assignment)))
+    elif args.command == "grade-reports":
+        print(json.dumps(grade_reports_run(spark, args.data_dir, args.out_dir, args.grade_table)))
     elif args.command == "grade-quiz":
         policy = QuizPolicy(grace_seconds=args.grace, enforce_attendance=not args.no_attendance,
                             enforce_version=not args.no_version)

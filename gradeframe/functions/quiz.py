@@ -23,8 +23,8 @@ def export_name_parts(file) -> Column:
     p1, p2, p3 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
     ok = (
         (F.size(parts) >= 3)
-        & F.coalesce(p1.rlike("^[0-9]+$"), F.lit(False))
-        & F.coalesce(p2.rlike("^[0-9]+$"), F.lit(False))
+        & F.coalesce(p1.rlike(r"^[0-9]+\z"), F.lit(False))
+        & F.coalesce(p2.rlike(r"^[0-9]+\z"), F.lit(False))
         & F.coalesce(p3.isin("1", "2", "3"), F.lit(False))
     )
     return F.struct(
@@ -37,12 +37,14 @@ def export_name_parts(file) -> Column:
 
 def slot_start(day, hour, policy: QuizPolicy) -> Column:
     """Start of a quiz slot: the policy anchor plus ``day`` days (after the day
-    shifts) plus ``hour`` hours."""
+    shifts) plus ``hour`` hours; null where that is no date. The anchor is written
+    as text, because a Python time would pass through the driver's time zone."""
     d = _c(day)
     shifted = d
     for src, dst in policy.day_shifts:
         shifted = F.when(d == F.lit(src), F.lit(dst)).otherwise(shifted)
-    return F.lit(policy.anchor).cast("timestamp_ntz") + F.make_dt_interval(shifted, _c(hour))
+    anchor = F.lit(policy.anchor.isoformat(" ")).cast("timestamp_ntz")
+    return F.try_add(anchor, F.try_make_interval(days=shifted, hours=_c(hour)))
 
 
 def slot_end(start, policy: QuizPolicy) -> Column:

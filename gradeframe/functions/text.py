@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Practical section inside a gradebook section text, e.g. ``CRS101-F-PRA0101-20229``.
 PRACTICAL_PATTERN = r"F-(PRA[0-9]{4})-2022"
@@ -31,7 +31,7 @@ def parse_decimal(s) -> Column:
 def parse_percent(s) -> Column:
     """``'87.5%'`` -> 0.875. One trailing ``%`` is removed, then a decimal number is
     divided by 100; anything else is null."""
-    body = F.regexp_replace(_c(s), "%$", "")
+    body = F.regexp_replace(_c(s), r"%\z", "")
     return parse_decimal(body) / F.lit(100.0)
 
 
@@ -39,7 +39,7 @@ def parse_percent_digits(s) -> Column:
     """Percent read from its digits only: every non-digit is dropped and the
     integer divided by 100, so ``'87.5%'`` -> 8.75 and ``'-5%'`` -> 0.05."""
     digits = F.regexp_replace(_c(s), "[^0-9]", "")
-    return F.when(F.length(digits) > 0, digits.try_cast("decimal(38,0)").cast("double") / F.lit(100.0))
+    return F.when(F.length(digits) > 0, digits.cast("double") / F.lit(100.0))
 
 
 def format_id(x) -> Column:
@@ -57,7 +57,7 @@ def is_present(text) -> Column:
     or text starting with ``y``/``Y``. No trimming; anything else, null included, is false."""
     t = _c(text)
     return F.coalesce(
-        (t.try_cast("double") == F.lit(1.0))
+        (~t.rlike("[dfxpDFXP]") & (t.try_cast("double") == F.lit(1.0)))  # 1d, 1f and 0x1p0 are no numbers here
         | (F.lower(t) == F.lit("true"))
         | t.startswith("y")
         | t.startswith("Y"),
@@ -65,11 +65,6 @@ def is_present(text) -> Column:
     )
 
 
-def fold_email(email) -> Column:
-    """Email with outer white space removed and lower-cased, for spotting variants."""
-    return F.lower(F.trim(_c(email)))
-
-
 def assignment_id(header) -> Column:
     """Six-digit id of the first ``(dddddd)`` group in a header; null if none."""
     return F.nullif(F.regexp_extract(_c(header), ASSIGNMENT_ID_PATTERN, 1), F.lit(""))

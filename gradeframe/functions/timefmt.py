@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ``yyyy-MM-dd HH:mm:ss`` exactly.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # ``HH:MM:SS`` with a valid time of day.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # 12-hour clock text such as ``9:00 AM``, ``09:30 am`` or ``12:10 PM``.
-CLOCK_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])$"
+CLOCK_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])\z"
 
 
 def _c(c) -> Column:
@@ -59,11 +59,6 @@ def slot_label(day, hour) -> Column:
     return F.concat(_c(day).cast("string"), F.lit("."), _c(hour).cast("string"))
 
 
-def add_seconds(ts, seconds) -> Column:
-    """Timestamp plus a (possibly fractional) number of seconds."""
-    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
-
-
 def seconds_between(start, end) -> Column:
     """Seconds from ``start`` to ``end``, fractional, as a double."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(1e6)

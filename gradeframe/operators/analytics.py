@@ -185,19 +185,13 @@ def approx_total_quantiles(totals: DataFrame, levels: list[float] = PERCENTILE_L
     )
 
 
-def approx_distinct_submitters(subs: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct submitters per file from a HyperLogLog sketch (relative standard
-    error ``rsd``); files whose estimate is under ``exact_below`` are recounted
-    exactly, which only touches those small files' rows."""
-    est = subs.groupBy("course_id", "file").agg(
-        F.approx_count_distinct("email", rsd).alias("_est"), F.count(F.lit(1)).alias("rows"))
-    small = est.where(F.col("_est") < exact_below).select("course_id", "file")
-    exact = (
-        subs.join(small, ["course_id", "file"], "left_semi")
-        .groupBy("course_id", "file").agg(F.count_distinct("email").alias("_exact"))
-    )
-    return est.join(exact, ["course_id", "file"], "left").select(
-        "course_id", "file", F.coalesce("_exact", "_est").cast("double").alias("estimate"), "rows")
+def approx_distinct_submitters(subs: DataFrame, entries_log2: int = 14) -> DataFrame:
+    """Distinct submitters per file from one mergeable sketch per file, which is
+    exact below ``2 ** entries_log2`` emails and within about 1 % above."""
+    return subs.groupBy("course_id", "file").agg(
+        F.theta_sketch_agg("email", entries_log2).alias("_sketch"), F.count(F.lit(1)).alias("rows")).select(
+        "course_id", "file", F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("double").alias("estimate"),
+        "rows")
 
 
 def topic_performance_by_course(matrix: DataFrame, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -79,16 +79,10 @@ def email_case_conflicts(roster: DataFrame, attendance: DataFrame, subs: DataFra
 
 
 def duplicate_attempt_rows(subs: DataFrame) -> DataFrame:
-    """Quiz export rows occurring more than once (every column equal, nulls
-    equal). Rows are compared through a digest of all their columns, so the
-    shuffle carries a key and 32 bytes instead of the submitted code."""
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in subs.columns])), 256)
-    return (
-        subs.groupBy("course_id", "file", "row_no", digest.alias("_row"))
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-        .select("course_id", "file", "row_no", "copies")
-    )
+    """Quiz export rows that occur more than once. A file numbers its rows, so rows
+    with the same number are copies, and the submitted code need not be read."""
+    return (subs.groupBy("course_id", "file", "row_no").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
 
 
 def total_report_anomalies(total_reports: DataFrame) -> DataFrame:

@@ -4,12 +4,9 @@ Each stage is built lazily and memoised on the plan object, so the grades, the
 audit tables and the analytics of one run share the same logical subplans (and
 Spark reuses identical exchanges within one query).
 
-The flagged attempts are the hub every grade, audit and analytic derives from,
-and a job uses them in several branches that prune different columns. When the
-session names a checkpoint folder, the flagged attempts are checkpointed there
-once (a reliable checkpoint, so a lost executor never forces re-landing) and
-every branch reads that copy instead of re-reading the raw exports; without a
-checkpoint folder the plan stays fully lazy.
+Building a plan runs nothing. A run that writes several outputs stores the
+flagged attempts, from which all of them derive, and sets ``flagged`` to the
+stored table.
 """
 
 from __future__ import annotations
@@ -23,16 +20,10 @@ from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
 from gradeframe.sources.tables import CourseTables
 
 
-def _has_checkpoint_folder(df: DataFrame) -> bool:
-    spark = df.sparkSession
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 class QuizPlan:
-    def __init__(self, tables: CourseTables, policy: QuizPolicy = DEFAULT_POLICY, materialize: bool | None = None):
+    def __init__(self, tables: CourseTables, policy: QuizPolicy = DEFAULT_POLICY):
         self.t = tables
         self.policy = policy
-        self.materialize = _has_checkpoint_folder(tables.quiz_submissions) if materialize is None else materialize
 
     # ---------------------------------------------------------------- landing
     @cached_property
@@ -58,13 +49,7 @@ class QuizPlan:
     # ---------------------------------------------------------------- rules and scoring
     @cached_property
     def flagged(self) -> DataFrame:
-        flagged = rules.flag_attempts(self.landed_rows, self.t.attendance, self.policy)
-        if self.materialize:
-            if self.t.quiz_submissions.sparkSession.sparkContext.getCheckpointDir() is None:
-                self.t.quiz_submissions.sparkSession.sparkContext.setCheckpointDir(
-                    self.t.quiz_submissions.sparkSession.conf.get("spark.checkpoint.dir"))
-            return flagged.checkpoint(eager=True)
-        return flagged
+        return rules.flag_attempts(self.landed_rows, self.t.attendance, self.policy)
 
     @cached_property
     def flags(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Edge cases of the column expressions."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,22 @@ def test_strip_parentheses(spark):
 def test_time_of_day(spark):
     got = one_column(spark, ["10:30:00", "24:00:00", "9:30:00", "10:61:00", None], G.time_of_day_ok)
     assert got == [True, False, False, False, False]
+
+
+def test_text_rules_reject_what_only_looks_right(spark):
+    df = spark.createDataFrame([("85%\n", "1d", "10:30:00\n", "9" * 40 + "%")], "pct string, mark string, t string, long string")
+    row = df.select(G.parse_percent("pct"), G.is_present("mark"), G.is_present(F.lit("1f")), G.is_present(F.lit("0x1p0")),
+                    G.is_present(F.lit("1.0")), G.time_of_day_ok("t"), G.parse_percent_digits("long")).first()
+    assert list(row) == [None, False, False, False, True, False, pytest.approx(1e38)]
+
+
+def test_slots_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/Toronto")
+    time.tzset()
+    try:
+        start = spark.range(1).select(G.slot_start(F.lit(2), F.lit(10), DEFAULT_POLICY).cast("string"),
+                                      G.slot_start(F.lit(999999999), F.lit(10), DEFAULT_POLICY)).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert start[0].endswith("10:00:00") and start[1] is None

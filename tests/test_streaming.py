@@ -16,7 +16,7 @@ from gradeframe.streaming import quiz as streams
 def stage(spark, root, dest, reverse=False):
     """Quiz exports as arriving files: one Parquet file per export file, with
     modification times in upload order (or the reverse)."""
-    subs = read_table(spark, root, "quiz_submissions", spread=False)
+    subs = read_table(spark, root, "quiz_submissions")
     first = read_table(spark, root, "export_files").groupBy("course_id", "file").agg(F.min("uploaded_at").alias("u"))
     files = subs.select("course_id", "file").distinct().join(first, ["course_id", "file"], "left")
     key = F.col("u").desc_nulls_first() if reverse else F.col("u").asc_nulls_last()
