@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 #: How this kind of vocabulary splits a text before it merges bytes.
@@ -42,3 +43,7 @@ def load(model: str) -> tiktoken.Encoding:
 
 def ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
     return encoder.encode(text, allowed_special="all", disallowed_special=())
+
+
+def id_array(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    return encoder.encode_to_numpy(text, allowed_special="all", disallowed_special=())

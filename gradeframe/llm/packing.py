@@ -68,9 +68,9 @@ def _place(pieces: dict[str, np.ndarray], size: int, nearly_full: int, first_id:
                                       schema=_ARROW)
 
 
-def cut(ids: list[int], size: int) -> Iterator[tuple[int, int, int]]:
+def cut(ids: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
     """Start, length and checksum of each piece; only the first may be short."""
-    data = np.array(ids, "<u4")
+    data = ids.astype("<u4", copy=False)
     start, stop = 0, (len(ids) - 1) % size + 1
     while start < len(ids):
         yield start, stop - start, zlib.crc32(data[start:stop].tobytes())
@@ -107,7 +107,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, ne
         for batch in batches:
             full = []
             for key, one in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = [*bytebpe.ids(encoder, one.as_py() or ""), end_id]
+                ids = np.append(bytebpe.id_array(encoder, one.as_py() or ""), np.uint32(end_id))
                 for piece, (start, length, crc) in enumerate(cut(ids, size)):
                     (full if length == size else short).append((key, piece, start, length, crc))
             rows = list(zip(*full)) or [()] * 5
