@@ -1,22 +1,21 @@
 """Quiz outcomes under alternative policies, evaluated in one pass.
 
-Instead of re-running the pipeline per policy, every joined attempt is
-expanded over the (constant, small) list of scenarios with a narrow
-``explode``, the rule columns are evaluated with the scenario's parameters as
-columns, and every aggregate is keyed by scenario. One scan, one attendance
-join and one set of shuffles serve all scenarios.
+Instead of re-running the pipeline per policy, one aggregation per student and
+problem takes the best score under each scenario side by side. Only its result
+is expanded over the (constant, small) list of scenarios, so attempts are never
+copied, and every later aggregate is keyed by scenario.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeframe.functions import is_present, version_matches
 from gradeframe.operators.rules import cutoff_column, join_attendance, rule_outcome
-from gradeframe.operators.scoring import best_attempts, best_totals, file_totals
+from gradeframe.operators.scoring import STUDENT_PROBLEM, best_totals, file_totals
 from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
 
 DEFAULT_SCENARIOS = [
@@ -30,26 +29,35 @@ def policy_what_if(landed_rows: DataFrame, attendance: DataFrame, scenarios=DEFA
     enforce_version)``: students with a best total, their mean, and how many
     rose or fell against the baseline (a missing total ranks below any value)."""
     scen = F.array(*[
-        F.struct(F.lit(i).alias("sid"), F.lit(int(g)).alias("grace_seconds"),
-                 F.lit(bool(a)).alias("enforce_attendance"), F.lit(bool(v)).alias("enforce_version"))
-        for i, (g, a, v) in enumerate(scenarios)
+        F.struct(F.lit(int(g)).alias("grace_seconds"), F.lit(bool(a)).alias("enforce_attendance"),
+                 F.lit(bool(v)).alias("enforce_version"))
+        for g, a, v in scenarios
     ])
     base_sid = list(scenarios).index(tuple(baseline))
-    joined = join_attendance(landed_rows, attendance).withColumn("present", is_present("_present_text"))
-    per = joined.select("*", F.explode(scen).alias("_s")).select("*", "_s.*").drop("_s")
-    cutoff = cutoff_column(F.col("slot_start"), F.col("slot_end"), F.col("time_out"), F.col("grace_seconds"))
-    kept, _ = rule_outcome(
-        late=F.col("submitted") > cutoff,
-        present=F.col("present"),
-        version_ok=version_matches("student_num", "version", policy),
-        enforce_attendance=F.col("enforce_attendance"),
-        enforce_version=F.col("enforce_version"),
+    joined = join_attendance(landed_rows, attendance).where(F.col("email").isNotNull())
+
+    def kept(grace, enforce_attendance, enforce_version) -> Column:
+        cutoff = cutoff_column(F.col("slot_start"), F.col("slot_end"), F.col("time_out"), F.lit(int(grace)))
+        return rule_outcome(
+            late=F.col("submitted") > cutoff,
+            present=is_present("_present_text"),
+            version_ok=version_matches("student_num", "version", policy),
+            enforce_attendance=F.lit(bool(enforce_attendance)),
+            enforce_version=F.lit(bool(enforce_version)),
+        )[0]
+
+    # a kept attempt without a score still counts as attempted, so both are carried
+    outcomes = [F.struct(F.bool_or(kept(*s)).alias("kept"), F.max(F.when(kept(*s), F.col("score"))).alias("best_score"))
+                for s in scenarios]
+    best = (
+        joined.groupBy(*STUDENT_PROBLEM).agg(F.array(*outcomes).alias("_outcomes"))
+        .select(*STUDENT_PROBLEM, F.posexplode("_outcomes").alias("sid", "_outcome"))
+        .where("_outcome.kept")
+        .select("sid", *STUDENT_PROBLEM, "_outcome.best_score")
     )
-    flagged = per.withColumn("kept", kept)
 
     keys = ("sid",)
-    totals = best_totals(file_totals(best_attempts(flagged, keys), keys), keys).select(
-        "sid", "course_id", "email", "best_total")
+    totals = best_totals(file_totals(best, keys), keys).select("sid", "course_id", "email", "best_total")
 
     base = totals.where(F.col("sid") == base_sid).select("course_id", "email", F.col("best_total").alias("_b"))
     students = totals.select("course_id", "email").distinct()
