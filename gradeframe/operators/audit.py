@@ -83,7 +83,7 @@ def quiz_ungraded(subs: DataFrame, rejected_files: DataFrame, violations: DataFr
     )
     part2 = (
         posted.where(F.col("email").isNotNull()).select("course_id", "email").distinct()
-        .join(subs.select("course_id", "email"), ["course_id", "email"], "left_anti")
+        .join(submitted, ["course_id", "email"], "left_anti")
         .select("course_id", "email", F.lit(None).cast("string").alias("file"),
                 F.lit(REASON_NO_SUBMISSION).alias("reasons"))
     )
