@@ -6,14 +6,21 @@ highest score that a term can add in it. As in WAND, a block is opened only if
 these maxima together reach the lowest score among the best k so far; the most
 promising blocks are opened first. Term statistics cover all documents, so
 scores from different shards compare, and merging the shards' lists is exact.
+
+Documents come in waves, each several times as large as all before it together.
+The k-th best match of the earlier waves is the bar for the next one: no shard
+reports, or even opens blocks for, what cannot pass it. So the number of matches
+that are reported for a query hardly depends on the number of shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +33,10 @@ SHARD_POSTINGS = 4_000_000
 QUERIES_AT_ONCE = 20_000
 QUERY_TERMS = 24
 
+#: The first wave has at most so many documents, in so many tasks; with each wave their number grows by WAVE_GROWTH.
+FIRST_DOCUMENTS, FIRST_TASKS = 16_384, 4
+WAVE_GROWTH = 8
+
 #: Stands for the whole table in the term statistics.
 ALL = 0
 
@@ -95,9 +106,11 @@ class Shard:
         self.block_terms, self.blocks = terms[opens], blocks[opens]
         self.highest = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(terms) else self.impacts
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int,
+            bar: tuple[float, int] = (-np.inf, 0)) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents other than ``without``; of
-        equal scores the smaller id comes first. ``terms`` are in order."""
+        equal scores the smaller id comes first. ``terms`` are in order. Only
+        documents that come before ``bar``, a score and an id, count."""
         first = np.searchsorted(self.block_terms, terms)
         counts = np.searchsorted(self.block_terms, terms, side="right") - first
         if not counts.sum():
@@ -110,7 +123,7 @@ class Shard:
         ids, scores, done, step = self.doc_ids[:0], self.impacts[:0], 0, 4
         while done < len(order):
             # rounding may put a document's score a little above its block's limit
-            if len(scores) == k and limits[order[done]] * (1 + 1e-9) < scores[-1]:
+            if limits[order[done]] * (1 + 1e-9) < (scores[-1] if len(scores) == k else bar[0]):
                 break
             opened = np.zeros(len(blocks), bool)
             opened[order[done:done + step]] = True
@@ -119,14 +132,62 @@ class Shard:
             at = np.repeat(self.starts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             rows, back = np.unique(self.rows[at], return_inverse=True)
             found = np.bincount(back, self.impacts[at] * np.repeat(weight[opened[place]], sizes))
-            other = self.doc_ids[rows] != without
-            ids, scores = np.append(ids, self.doc_ids[rows][other]), np.append(scores, found[other])
+            names = self.doc_ids[rows]
+            good = (names != without) & ((found > bar[0]) | ((found == bar[0]) & (names < bar[1])))
+            ids, scores = np.append(ids, names[good]), np.append(scores, found[good])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             done, step = done + step, step * 4
         return ids, scores
 
 
+def _answers(query_terms: Broadcast, bars: Broadcast, mean_words: float, k: int
+             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does: index its documents, shard by shard, and put all queries to each shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, terms, weights = query_terms.value
+        ids, starts = np.unique(queries, return_index=True)
+        bounds, wanted = np.append(starts, len(queries)), np.unique(terms)
+
+        def answer(parts: list[tuple]) -> pa.RecordBatch:
+            before = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
+            shard = Shard(np.concatenate([p[0] for p in parts]),
+                          np.concatenate([p[1] + n for p, n in zip(parts, before)]),
+                          np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts]))
+            best = [shard.top(terms[a:b], weights[a:b], k, query, bars.value.get(query, (-np.inf, 0)))
+                    for query, a, b in zip(ids.tolist(), bounds[:-1], bounds[1:])]
+            return pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(ids, [len(b[0]) for b in best])),
+                pa.array(np.concatenate([b[0] for b in best])), pa.array(np.concatenate([b[1] for b in best]))],
+                ["query_id", "doc_id", "score"])
+
+        parts, postings = [], 0
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                rows, found_terms, times, sizes = _terms(batch.column(1).slice(a, b - a))
+                found_terms = found_terms.astype(np.int64)
+                asked = np.isin(found_terms, wanted)
+                rows, times = rows[asked], times[asked]
+                impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[rows] / mean_words))
+                parts.append((batch.column(0).slice(a, b - a).to_numpy(), rows, found_terms[asked], impacts))
+                postings += len(rows)
+            if postings >= SHARD_POSTINGS:
+                yield answer(parts)
+                parts, postings = [], 0
+        if parts and len(ids):
+            yield answer(parts)
+
+    return run
+
+
+def _waves(documents: int) -> list[tuple[float, float]]:
+    """The share of the documents at which each wave begins and ends."""
+    ends = [1.0]
+    while ends[0] * documents > FIRST_DOCUMENTS:
+        ends.insert(0, ends[0] / WAVE_GROWTH)
+    return list(zip([0.0, *ends], ends))
+
+
 def search(docs: DataFrame, query_terms: DataFrame, mean_words: float, k: int = 10, doc_id: str = "doc_id",
            text: str = "text") -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents for
@@ -135,54 +196,34 @@ def search(docs: DataFrame, query_terms: DataFrame, mean_words: float, k: int =
     A query does not find the document with its own id. Rows without an id are not
     found. The queries go to all tasks in groups of bounded size.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     query_terms = stored(query_terms)
     groups = -(-max(1, query_terms.select("query_id").distinct().count()) // QUERIES_AT_ONCE)
-    source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint"), F.col(text).cast("string"))
-    found = None
+    source = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    waves = _waves(source.count())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    results = []
     for group in range(groups):
         rows = query_terms.where(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == group).toPandas().sort_values(
             ["query_id", "term"])
-        sent = spark.sparkContext.broadcast((rows["query_id"].to_numpy(), rows["term"].to_numpy(),
-                                             rows["weight"].to_numpy(np.float64)))
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            queries, terms, weights = sent.value
-            ids, starts = np.unique(queries, return_index=True)
-            bounds, wanted = np.append(starts, len(queries)), np.unique(terms)
-
-            def answer(parts: list[tuple]) -> pa.RecordBatch:
-                before = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
-                shard = Shard(np.concatenate([p[0] for p in parts]),
-                              np.concatenate([p[1] + n for p, n in zip(parts, before)]),
-                              np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts]))
-                best = [shard.top(terms[a:b], weights[a:b], k, query) for query, a, b in zip(ids, bounds[:-1], bounds[1:])]
-                return pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids, [len(b[0]) for b in best])),
-                    pa.array(np.concatenate([b[0] for b in best])), pa.array(np.concatenate([b[1] for b in best]))],
-                    ["query_id", "doc_id", "score"])
-
-            parts, postings = [], 0
-            for batch in batches:
-                for a, b in slices(batch.column(1)):
-                    rows, found_terms, times, sizes = _terms(batch.column(1).slice(a, b - a))
-                    found_terms = found_terms.astype(np.int64)
-                    asked = np.isin(found_terms, wanted)
-                    rows, times = rows[asked], times[asked]
-                    impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[rows] / mean_words))
-                    parts.append((batch.column(0).slice(a, b - a).to_numpy(), rows, found_terms[asked], impacts))
-                    postings += len(rows)
-                if postings >= SHARD_POSTINGS:
-                    yield answer(parts)
-                    parts, postings = [], 0
-            if parts and len(ids):
-                yield answer(parts)
-
-        part = source.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
-        found = part if found is None else found.unionByName(part)
-    ranked = found.withColumn("rank", F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        sent = context.broadcast((rows["query_id"].to_numpy(), rows["term"].to_numpy(),
+                                  rows["weight"].to_numpy(np.float64)))
+        best, bars = None, {}
+        for number, (start, end) in enumerate(waves):
+            wave = source.where((place >= start) & (place < end))
+            if number == 0 and len(waves) > 1:
+                wave = wave.repartition(FIRST_TASKS)
+            found = wave.mapInArrow(_answers(sent, context.broadcast(bars), mean_words, k),
+                                    "query_id bigint, doc_id bigint, score double")
+            found = found if best is None else found.unionByName(best.drop("rank"))
+            best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            if end < 1:
+                best = stored(best)
+                bars = {row.query_id: (row.score, row.doc_id) for row in best.where(F.col("rank") == k).collect()}
+        results.append(best.select("query_id", "rank", "doc_id", "score"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
