@@ -26,14 +26,19 @@ FLAG_COLUMNS = [
 
 def join_attendance(landed: DataFrame, attendance: DataFrame) -> DataFrame:
     """Each attempt with every attendance row of its course having exactly the
-    same email; none gives one row with null attendance fields."""
+    same email; none gives one row with null attendance fields.
+
+    Attempts without an email match nothing. They are keyed by their own place in
+    the file, so that a course's do not all meet in one task."""
     att = attendance.where(F.col("email").isNotNull()).select(
-        "course_id", "email",
+        F.col("course_id").alias("_course"), F.col("email").alias("_email"),
         F.col("present_text").alias("_present_text"),
         F.col("student_num").alias("student_num"),
         F.col("time_out").alias("time_out"),
     )
-    return landed.join(att, ["course_id", "email"], "left")
+    key = F.coalesce("email", F.concat_ws(":", "file", "row_no"))
+    same = (F.col("course_id") == F.col("_course")) & (key == F.col("_email")) & F.col("email").isNotNull()
+    return landed.join(att, same, "left").drop("_course", "_email")
 
 
 def cutoff_column(slot_start: Column, slot_end: Column, time_out: Column, grace: Column) -> Column:
