@@ -93,13 +93,13 @@ QUARANTINE_SCHEMA = T.StructType([
 def stream_land_quiz_attempts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                               policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int = 1,
                               stop_after_batches: int | None = None) -> int:
-    """Land arriving quiz exports: typed attempts to ``<out>/attempts`` and
-    rejected files to ``<out>/quarantine``. Returns the batches processed."""
+    """Land arriving quiz exports: typed attempts to ``<out>/attempts``, partitioned by
+    course, and rejected files to ``<out>/quarantine``. Returns the batches processed."""
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = landing.land_quiz_rows(batch, policy).select(*landed_schema().fieldNames())
-        state.write_batch(rows, f"{out}/attempts", batch_id)
+        state.write_batch(rows, f"{out}/attempts", batch_id, "course_id")
         state.write_batch(landing.quiz_file_quarantine(batch), f"{out}/quarantine", batch_id)
 
     return _run(quiz_export_stream(spark, source_dir, max_files_per_trigger), handle, checkpoint,

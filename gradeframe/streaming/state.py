@@ -20,8 +20,9 @@ BATCH = "batch_id"
 VERSION = "version"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write the rows of a batch, with a folder for each value of the columns ``by``."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
