@@ -31,6 +31,7 @@ SENSITIVE = (*ASSIGNED, "passphrase", "credential", "private key", "access key",
 _SENSITIVE = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 
+#: So many characters may lie between a sensitive word and the nearer end of a string that is measured.
 REACH = 64
 SURROUNDINGS = 2048
 BYTES_PER_CHARACTER = 0.55
@@ -79,17 +80,17 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     lower = text.lower()
     spans = list(_base(text, lower))
     if any(word in lower for word in SENSITIVE):
-        seen: set[int] = set()
-        for word in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(0, word.start() - REACH), len(text)):
-                if m.start() > word.end() + REACH:
-                    break
-                if m.start() in seen or any(a < m.end() and m.start() < b for a, _, b in spans):
-                    continue
-                seen.add(m.start())
-                before, after = text[max(0, m.start() - SURROUNDINGS):m.start()], text[m.end():m.end() + SURROUNDINGS]
-                if novelty(m[0], before, after) >= BYTES_PER_CHARACTER:
-                    spans.append((m.start(), 3, m.end()))
+        words, near = [m.span() for m in _SENSITIVE.finditer(text)], 0
+        for m in _CANDIDATE.finditer(text):
+            while near < len(words) and words[near][1] + REACH < m.start():
+                near += 1
+            if near == len(words):
+                break
+            if words[near][0] - REACH > m.end() or any(a < m.end() and m.start() < b for a, _, b in spans):
+                continue
+            before, after = text[max(0, m.start() - SURROUNDINGS):m.start()], text[m.end():m.end() + SURROUNDINGS]
+            if novelty(m[0], before, after) >= BYTES_PER_CHARACTER:
+                spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
 
