@@ -1,15 +1,16 @@
-"""Exact top-k search by BM25 with block-max pruning.
-
-Documents are indexed shard by shard, each shard within a task. A shard's
-postings lie in blocks of neighbouring documents, and each block keeps the
-highest score that a term can add in it. As in WAND, a block is opened only if
-these maxima together reach the lowest score among the best k so far; the most
-promising blocks are opened first. Term statistics cover all documents, so
+"""Exact top-k search by BM25 with whole texts as queries.
+
+Documents are indexed shard by shard, each shard within a task, and many queries
+are scored against a shard at once. Terms that many of its documents have form a
+dense matrix, whose product with the queries takes little time for each score;
+the postings of all other terms are added to it. These sums are in part of single
+precision: they only tell which documents can be among the best k, and the scores
+of those are then computed exactly. Term statistics cover all documents, so
 scores from different shards compare, and merging the shards' lists is exact.
 
 Documents come in waves, each several times as large as all before it together.
 The k-th best match of the earlier waves is the bar for the next one: no shard
-reports, or even opens blocks for, what cannot pass it. So the number of matches
+reports what cannot pass it. So the number of matches
 that are reported for a query hardly depends on the number of shards.
 """
 
@@ -28,10 +29,14 @@ from gradeframe.llm.store import stored
 from gradeframe.llm.textbytes import slices, word_hashes
 
 K1, B = 1.2, 0.75
-BLOCK_DOCUMENTS = 64
 SHARD_POSTINGS = 4_000_000
-QUERIES_AT_ONCE = 20_000
-QUERY_TERMS = 24
+
+#: Queries go to the tasks in groups with about so many terms, and to a shard in batches of about so many additions.
+TERMS_AT_ONCE = 4_000_000
+ADDITIONS_AT_ONCE = 4_000_000
+
+#: Terms that a larger share of a shard's documents have are in its dense matrix.
+DENSE_SHARE = 0.06
 
 #: The first wave has at most so many documents, in so many tasks; with each wave their number grows by WAVE_GROWTH.
 FIRST_DOCUMENTS, FIRST_TASKS = 16_384, 4
@@ -70,111 +75,154 @@ def term_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
 
 
-def characteristic_terms(queries: DataFrame, statistics: DataFrame, documents: int, most: int = QUERY_TERMS) -> DataFrame:
-    """``query_id``, ``term`` and ``weight`` of the terms that mark each query text.
+def weighted_terms(queries: DataFrame, statistics: DataFrame, documents: int) -> DataFrame:
+    """``query_id``, ``term`` and ``weight`` of all distinct terms of each query text.
 
-    ``queries`` has ``query_id`` and ``text``. Terms of the whole text are ranked by
-    frequency times rarity; a term that no other document has finds nothing and is
-    passed over. Texts with the same id make up one query.
+    ``queries`` has ``query_id`` and ``text``. Terms that no document has are left
+    out. Texts with the same id make up one query.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                rows, terms, times, _ = _terms(batch.column(1).slice(a, b - a))
+                rows, terms, _, _ = _terms(batch.column(1).slice(a, b - a))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a).take(pa.array(rows)),
-                                                  pa.array(terms.astype(np.int64)), pa.array(times)],
-                                                 ["query_id", "term", "times"])
+                                                  pa.array(terms.astype(np.int64))], ["query_id", "term"])
 
     words = queries.select(F.col("query_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        split, "query_id bigint, term bigint, times bigint").groupBy("query_id", "term").agg(F.sum("times").alias("times"))
+        split, "query_id bigint, term bigint").distinct()
     weight = F.log(1 + (documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    ranked = words.join(statistics.where("documents > 1"), "term").withColumn("weight", weight).withColumn(
-        "place", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "term")))
-    return ranked.where(F.col("place") <= most).select("query_id", "term", "weight")
+    return words.join(statistics, "term").select("query_id", "term", weight.alias("weight"))
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Queries:
+    """Queries with their terms, as places in ``vocabulary``, and the weights of these."""
+
+    def __init__(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        order = np.argsort(queries, kind="stable")
+        self.ids, starts = np.unique(queries[order], return_index=True)
+        self.bounds = np.append(starts, len(queries))
+        self.vocabulary, places = np.unique(terms, return_inverse=True)
+        self.terms, self.weights = places[order].astype(np.int32), weights[order]
 
 
 class Shard:
-    """An inverted index of some documents, for the terms that queries ask for."""
-
-    def __init__(self, doc_ids: np.ndarray, rows: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
-        order = np.lexsort((rows, terms))
-        self.doc_ids, self.rows, self.impacts = doc_ids, rows[order], impacts[order]
-        terms, blocks = terms[order], self.rows // BLOCK_DOCUMENTS
-        opens = np.ones(len(terms), bool)
-        opens[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
-        self.starts = np.append(np.flatnonzero(opens), len(terms))
-        self.block_terms, self.blocks = terms[opens], blocks[opens]
-        self.highest = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(terms) else self.impacts
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int,
-            bar: tuple[float, int] = (-np.inf, 0)) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents other than ``without``; of
-        equal scores the smaller id comes first. ``terms`` are in order. Only
-        documents that come before ``bar``, a score and an id, count."""
-        first = np.searchsorted(self.block_terms, terms)
-        counts = np.searchsorted(self.block_terms, terms, side="right") - first
-        if not counts.sum():
-            return self.doc_ids[:0], self.impacts[:0]
-        entries = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        weight = np.repeat(weights, counts)
-        blocks, place = np.unique(self.blocks[entries], return_inverse=True)
-        limits = np.bincount(place, self.highest[entries] * weight)
-        order = np.argsort(-limits, kind="stable")
-        ids, scores, done, step = self.doc_ids[:0], self.impacts[:0], 0, 4
-        while done < len(order):
-            # rounding may put a document's score a little above its block's limit
-            if limits[order[done]] * (1 + 1e-9) < (scores[-1] if len(scores) == k else bar[0]):
-                break
-            opened = np.zeros(len(blocks), bool)
-            opened[order[done:done + step]] = True
-            chosen = entries[opened[place]]
-            sizes = self.starts[chosen + 1] - self.starts[chosen]
-            at = np.repeat(self.starts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            rows, back = np.unique(self.rows[at], return_inverse=True)
-            found = np.bincount(back, self.impacts[at] * np.repeat(weight[opened[place]], sizes))
-            names = self.doc_ids[rows]
-            good = (names != without) & ((found > bar[0]) | ((found == bar[0]) & (names < bar[1])))
-            ids, scores = np.append(ids, names[good]), np.append(scores, found[good])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            done, step = done + step, step * 4
-        return ids, scores
-
-
-def _answers(query_terms: Broadcast, bars: Broadcast, mean_words: float, k: int
+    """An index of some documents for the vocabulary of the queries.
+
+    ``rows`` (in order), ``terms`` and ``impacts`` have an entry for each term of each document.
+    """
+
+    def __init__(self, doc_ids: np.ndarray, rows: np.ndarray, terms: np.ndarray, impacts: np.ndarray, vocabulary: int):
+        self.doc_ids, self.terms, self.impacts = doc_ids, terms, impacts
+        self.bounds = np.searchsorted(rows, np.arange(len(doc_ids) + 1))
+        counts = np.bincount(terms, minlength=vocabulary)
+        common = np.flatnonzero(counts > DENSE_SHARE * len(doc_ids))
+        self.column = np.full(vocabulary, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        inside = self.column[terms] >= 0
+        self.dense = np.zeros((len(common), len(doc_ids)), np.float32)
+        self.dense[self.column[terms[inside]], rows[inside]] = impacts[inside]
+        counts[common] = 0
+        self.counts, self.starts = counts, np.cumsum(counts) - counts
+        others = np.flatnonzero(~inside)
+        others = others[np.argsort(terms[others], kind="stable")]
+        self.rare_rows, self.rare_impacts = rows[others], impacts[others]
+        #: how far a sum of single precision can be off, as a share of it
+        self.margin = (len(common) + 16) * 2.0 ** -23
+
+    def _sums(self, who: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
+        """About the score of each document for each query."""
+        column = self.column[terms]
+        inside = column >= 0
+        common = np.zeros((queries, len(self.dense)), np.float32)
+        common[who[inside], column[inside]] = weights[inside]
+        who, terms, weights = who[~inside], terms[~inside], weights[~inside]
+        sizes = self.counts[terms]
+        at = _spread(self.starts[terms], sizes)
+        cells = np.repeat(who * len(self.doc_ids), sizes) + self.rare_rows[at]
+        sums = np.bincount(cells, np.repeat(weights, sizes) * self.rare_impacts[at], queries * len(self.doc_ids))
+        return common @ self.dense + sums.reshape(queries, -1).astype(np.float32)
+
+    def top(self, queries: Queries, k: int, bar_scores: np.ndarray, bar_ids: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, document and score of the best ``k`` documents for each query,
+        other than the one with the query's id; of equal scores the smaller id comes
+        first. Only documents that come before the query's bar, a score and an id, count."""
+        work = np.add.reduceat(self.counts[queries.terms], queries.bounds[:-1]) + len(self.doc_ids)
+        edges = np.append(np.unique((np.cumsum(work) - work) // ADDITIONS_AT_ONCE, return_index=True)[1], len(work))
+        own = np.flatnonzero(np.isin(self.doc_ids, queries.ids))
+        weight_of, out = np.zeros(len(queries.vocabulary)), []
+        for first, last in zip(edges[:-1], edges[1:]):
+            part = slice(queries.bounds[first], queries.bounds[last])
+            who = np.repeat(np.arange(last - first), np.diff(queries.bounds[first:last + 1]))
+            sums = self._sums(who, queries.terms[part], queries.weights[part], last - first)
+            asking, asked = np.nonzero(queries.ids[first:last, None] == self.doc_ids[own])
+            sums[asking, own[asked]] = 0
+            least = np.maximum(bar_scores[first:last] * (1 - 2 * self.margin), 0).astype(np.float32)
+            least = np.nextafter(least, np.float32(-1), where=least > 0, out=least)
+            many = np.flatnonzero(np.count_nonzero(sums > least[:, None], axis=1) > 4 * k)
+            for query in many:
+                best = np.partition(sums[query], len(self.doc_ids) - k)[-k]
+                least[query] = max(least[query], best * (1 - 4 * self.margin))
+            chosen, rows = np.nonzero(sums > least[:, None])
+            places = np.searchsorted(chosen, np.arange(last - first + 1))
+            for query in np.flatnonzero(np.diff(places)):
+                found = rows[places[query]:places[query + 1]]
+                mine = slice(queries.bounds[first + query], queries.bounds[first + query + 1])
+                weight_of[queries.terms[mine]] = queries.weights[mine]
+                sizes = self.bounds[found + 1] - self.bounds[found]
+                at = _spread(self.bounds[found], sizes)
+                scores = np.bincount(np.repeat(np.arange(len(found)), sizes), weight_of[self.terms[at]] * self.impacts[at])
+                weight_of[queries.terms[mine]] = 0
+                names, bar, bar_id = self.doc_ids[found], bar_scores[first + query], bar_ids[first + query]
+                good = (scores > bar) | ((scores == bar) & (names < bar_id))
+                names, scores = names[good], scores[good]
+                best = np.lexsort((names, -scores))[:k]
+                out.append((np.full(len(best), queries.ids[first + query]), names[best], scores[best]))
+        if not out:
+            return queries.ids[:0], self.doc_ids[:0], self.impacts[:0]
+        return tuple(np.concatenate(column) for column in zip(*out))
+
+
+def _answers(sent: Broadcast, bars: Broadcast, mean_words: float, k: int
              ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """What a task does: index its documents, shard by shard, and put all queries to each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, terms, weights = query_terms.value
-        ids, starts = np.unique(queries, return_index=True)
-        bounds, wanted = np.append(starts, len(queries)), np.unique(terms)
+        queries = sent.value
+        vocabulary = queries.vocabulary
+        bar_scores, bar_ids = np.full(len(queries.ids), -np.inf), np.zeros(len(queries.ids), np.int64)
+        known, scores, names = bars.value
+        at = np.searchsorted(queries.ids, known)
+        bar_scores[at], bar_ids[at] = scores, names
 
         def answer(parts: list[tuple]) -> pa.RecordBatch:
             before = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
             shard = Shard(np.concatenate([p[0] for p in parts]),
                           np.concatenate([p[1] + n for p, n in zip(parts, before)]),
-                          np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts]))
-            best = [shard.top(terms[a:b], weights[a:b], k, query, bars.value.get(query, (-np.inf, 0)))
-                    for query, a, b in zip(ids.tolist(), bounds[:-1], bounds[1:])]
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(ids, [len(b[0]) for b in best])),
-                pa.array(np.concatenate([b[0] for b in best])), pa.array(np.concatenate([b[1] for b in best]))],
-                ["query_id", "doc_id", "score"])
+                          np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts]), len(vocabulary))
+            parts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in shard.top(queries, k, bar_scores, bar_ids)],
+                                              ["query_id", "doc_id", "score"])
 
         parts, postings = [], 0
-        for batch in batches:
+        for batch in batches if len(vocabulary) else ():
             for a, b in slices(batch.column(1)):
-                rows, found_terms, times, sizes = _terms(batch.column(1).slice(a, b - a))
-                found_terms = found_terms.astype(np.int64)
-                asked = np.isin(found_terms, wanted)
+                rows, terms, times, sizes = _terms(batch.column(1).slice(a, b - a))
+                terms = terms.astype(np.int64)
+                places = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+                asked = vocabulary[places] == terms
                 rows, times = rows[asked], times[asked]
                 impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[rows] / mean_words))
-                parts.append((batch.column(0).slice(a, b - a).to_numpy(), rows, found_terms[asked], impacts))
+                parts.append((batch.column(0).slice(a, b - a).to_numpy(), rows, places[asked].astype(np.int32), impacts))
                 postings += len(rows)
-            if postings >= SHARD_POSTINGS:
-                yield answer(parts)
-                parts, postings = [], 0
-        if parts and len(ids):
+                if postings >= SHARD_POSTINGS:
+                    yield answer(parts)
+                    postings = 0
+        if parts:
             yield answer(parts)
 
     return run
@@ -194,11 +242,11 @@ def search(docs: DataFrame, query_terms: DataFrame, mean_words: float, k: int =
     each query; fewer where fewer share a term with it.
 
     A query does not find the document with its own id. Rows without an id are not
-    found. The queries go to all tasks in groups of bounded size.
+    found. The queries go to all tasks in groups with a bounded number of terms.
     """
     context = docs.sparkSession.sparkContext
     query_terms = stored(query_terms)
-    groups = -(-max(1, query_terms.select("query_id").distinct().count()) // QUERIES_AT_ONCE)
+    groups = -(-max(1, query_terms.count()) // TERMS_AT_ONCE)
     source = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     waves = _waves(source.count())
@@ -206,11 +254,10 @@ def search(docs: DataFrame, query_terms: DataFrame, mean_words: float, k: int =
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     results = []
     for group in range(groups):
-        rows = query_terms.where(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == group).toPandas().sort_values(
-            ["query_id", "term"])
-        sent = context.broadcast((rows["query_id"].to_numpy(), rows["term"].to_numpy(),
-                                  rows["weight"].to_numpy(np.float64)))
-        best, bars = None, {}
+        rows = query_terms.where(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == group).select(
+            "query_id", "term", F.col("weight").cast("double")).toArrow()
+        sent = context.broadcast(Queries(*(column.to_numpy() for column in rows.columns)))
+        best, bars = None, (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))
         for number, (start, end) in enumerate(waves):
             wave = source.where((place >= start) & (place < end))
             if number == 0 and len(waves) > 1:
@@ -221,15 +268,16 @@ def search(docs: DataFrame, query_terms: DataFrame, mean_words: float, k: int =
             best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             if end < 1:
                 best = stored(best)
-                bars = {row.query_id: (row.score, row.doc_id) for row in best.where(F.col("rank") == k).collect()}
+                last = best.where(F.col("rank") == k).select("query_id", "score", "doc_id").toArrow()
+                bars = tuple(column.to_numpy() for column in last.columns)
         results.append(best.select("query_id", "rank", "doc_id", "score"))
     return reduce(DataFrame.unionByName, results)
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` documents that best match the characteristic terms of each query text."""
+    """The ``k`` documents that best match all terms of each query text."""
     statistics = stored(term_statistics(docs))
     total = statistics.where(F.col("term") == ALL).agg(F.sum("documents"), F.sum("words")).head()
     documents, words = total[0] or 0, total[1] or 0
-    terms = characteristic_terms(queries, statistics.where(F.col("term") != ALL), documents)
+    terms = weighted_terms(queries, statistics.where(F.col("term") != ALL), documents)
     return search(docs, terms, max(words, 1) / max(documents, 1), k)
