@@ -159,21 +159,21 @@ def read_records(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.select("file", "line").mapInArrow(run, RECORD)
 
 
-def assemble(records: DataFrame) -> DataFrame:
+def assemble(records: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per capture (a response, revisit or resource) with its ``request`` and ``metadata``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) are those of the full payload:
-    of a response as it is there, of a revisit as its record states them. Either
-    side may name the other in ``WARC-Concurrent-To``. Records that occur in several
-    files count once. Requests and metadata without a capture make a row without one.
+    of a response as it is there, of a revisit as its record states them. Without
+    ``payloads`` the column ``payload`` is left out. Either side may name the other
+    in ``WARC-Concurrent-To``. Records that occur in several files count once.
+    Requests and metadata without a capture make a row without one.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit", "resource"))
     full = F.col("record_type") != "revisit"
-    rows = captures.select(
-        "record_id", "record_type", "target_uri", "captured_at", "refers_to", "fields", "payload",
-        F.when(full, F.octet_length("payload")).otherwise(F.col("fields")["content-length"]).cast("bigint").alias("payload_bytes"),
-        F.when(full, F.sha2("payload", 256)).otherwise(F.regexp_replace("declared_digest", "^sha256:", "")).alias("payload_digest"),
-    ).dropDuplicates(["record_id"])
+    records = stored(records.withColumns({
+        "payload_bytes": F.when(full, F.octet_length("payload")).otherwise(F.col("fields")["content-length"]).cast("bigint"),
+        "payload_digest": F.when(full, F.sha2("payload", 256)).otherwise(F.regexp_replace("declared_digest", "^sha256:", "")),
+    }).drop("declared_digest", *[] if payloads else ["payload"]))
+    captures = records.where(F.col("record_type").isin("response", "revisit", "resource"))
     parts = records.where(F.col("record_type").isin("request", "metadata")).dropDuplicates(["record_id"])
     links = parts.select("record_id", F.explode("concurrent_to").alias("capture")).unionByName(
         captures.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))).distinct()
@@ -181,4 +181,4 @@ def assemble(records: DataFrame) -> DataFrame:
     grouped = parts.join(links, "record_id", "left").groupBy(F.coalesce("capture", "record_id").alias("record_id")).agg(
         F.min_by(F.struct("target_uri", "captured_at", "fields"), F.when(is_request, F.col("record_id"))).alias("request"),
         F.collect_list(F.when(~is_request, F.col("fields"))).alias("metadata"))
-    return rows.join(grouped, "record_id", "full_outer")
+    return captures.drop("concurrent_to").dropDuplicates(["record_id"]).join(grouped, "record_id", "full_outer")
