@@ -2,16 +2,20 @@
 
 The ids are those of the ``tokenizers`` library. They are computed by
 ``tiktoken``, which is several times as fast and merges by rank: this is the
-same order where each merge has made the next free id, which is checked.
+same order where each merge has made the next free id, which is checked. Texts
+that ``tiktoken`` refuses, such as those with a million spaces in a row, go to the
+``tokenizers`` library itself.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How this kind of vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,8 +28,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+@dataclass(frozen=True)
+class Encoder:
+    fast: tiktoken.Encoding
+    model: str
+
+
+@lru_cache(maxsize=1)
+def _library(model: str) -> Tokenizer:
+    return Tokenizer.from_str(model)
+
+
 @lru_cache(maxsize=2)
-def load(model: str) -> tiktoken.Encoding:
+def load(model: str) -> Encoder:
     """The encoder for the text of a tokenizer file. Special strings inside a
     text become their special ids, as that library does by default."""
     spec = json.loads(model)
@@ -38,12 +53,11 @@ def load(model: str) -> tiktoken.Encoding:
         raise ValueError("files that put a space before each text are not supported")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-
-def ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
-    return encoder.encode(text, allowed_special="all", disallowed_special=())
+    return Encoder(tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), model)
 
 
-def id_array(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoder.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+def ids(encoder: Encoder, text: str) -> np.ndarray:
+    try:
+        return encoder.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    except ValueError:
+        return np.array(_library(encoder.model).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -4,8 +4,8 @@ A document longer than a sequence is cut into full ones, which need no packing,
 and a shorter first piece. The short pieces are packed in a hierarchy: each task
 packs its own by best fit and closes the sequences that came out nearly full.
 What lies in the others goes on, eight groups at a time, to the next round, where
-it meets new partners, until one group is left. Few sequences of a group stay
-open however large it is, so the last group is small.
+it meets new partners. The rounds end with one group or, where much stays open
+because few lengths fit together, once each group has as much as a task should hold.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from gradeframe.llm.sentencepieces import read_model
 from gradeframe.llm.store import stored
 
 GROUPS_MERGED = 8
+PIECES_AT_ONCE = 100_000
 NEARLY_FULL = 4
 
 FIELDS = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, "
@@ -107,7 +108,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, ne
         for batch in batches:
             full = []
             for key, one in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(bytebpe.id_array(encoder, one.as_py() or ""), np.uint32(end_id))
+                ids = np.append(bytebpe.ids(encoder, one.as_py() or ""), np.uint32(end_id))
                 for piece, (start, length, crc) in enumerate(cut(ids, size)):
                     (full if length == size else short).append((key, piece, start, length, crc))
             rows = list(zip(*full)) or [()] * 5
@@ -123,10 +124,13 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, ne
         first_round, T.StructType.fromDDL(FIELDS)))
     groups, level, closed = placed.rdd.getNumPartitions(), 0, []
     while groups > 1:
-        groups, level = -(-groups // GROUPS_MERGED), level + 1
-
-        closed.append(placed.where(~F.col("open")))
-        still = placed.where("open").withColumn("task", F.floor(F.col("task") / GROUPS_MERGED).cast("bigint"))
+        closed_now, still = placed.where(~F.col("open")), placed.where("open")
+        merged = max(-(-groups // GROUPS_MERGED), -(-still.count() // PIECES_AT_ONCE))
+        if merged >= groups:
+            break
+        still = still.withColumn("task", F.floor(F.col("task") * merged / groups).cast("bigint"))
+        closed.append(closed_now)
+        groups, level = merged, level + 1
         placed = stored(still.groupBy("task").applyInArrow(_later_round(level, size, nearly_full), T.StructType.fromDDL(FIELDS)))
     for part in closed:
         placed = placed.unionByName(part)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from gradeframe.llm import bytebpe
@@ -24,10 +23,10 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _boundaries(encoder: tiktoken.Encoding, data: bytes, start: int, stop: int) -> np.ndarray:
+def _boundaries(encoder: bytebpe.Encoder, data: bytes, start: int, stop: int) -> np.ndarray:
     """Byte positions in ``data`` where the tokens of one window end."""
     ids = bytebpe.ids(encoder, data[start:stop].decode())
-    return start + np.cumsum([len(t) for t in encoder.decode_tokens_bytes(ids)], dtype=np.int64)
+    return start + np.cumsum([len(t) for t in encoder.fast.decode_tokens_bytes(ids.tolist())], dtype=np.int64)
 
 
 def _letter_start(data: bytes, at: int) -> int:
@@ -36,7 +35,7 @@ def _letter_start(data: bytes, at: int) -> int:
     return at
 
 
-def count_windows(encoder: tiktoken.Encoding, data: bytes, window: int = WINDOW_BYTES,
+def count_windows(encoder: bytebpe.Encoder, data: bytes, window: int = WINDOW_BYTES,
                   overlap: int = OVERLAP_BYTES) -> int:
     """Tokens of the UTF-8 text ``data``, encoded window by window."""
     codes = np.frombuffer(data, np.uint8)
