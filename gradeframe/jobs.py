@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeframe.operators import (analytics, audit, gradebook, identity, landing, quality, reports, rosters,
-                                  whatif)
+from gradeframe.operators import (analytics, audit, equating, gradebook, history, identity, items, landing, quality,
+                                  reports, rosters, similarity, whatif)
 from gradeframe.plans.quiz import QuizPlan
 from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
 from gradeframe.sources.tables import CourseTables
@@ -76,8 +76,26 @@ def quiz_ungraded_violations(spark: SparkSession, data_dir: str, policy: QuizPol
     return plan(spark, data_dir, policy).ungraded_violations
 
 
+def quiz_grade_history(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return history.quiz_grade_history(p.grades, p.destinations, p.file_totals, p.t.export_files)
+
+
 # ---------------------------------------------------------------- quiz analytics
 
+def quiz_item_analysis(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    return items.quiz_item_analysis(plan(spark, data_dir, policy).best_attempts)
+
+
+def equated_totals(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return equating.equated_totals(p.best_attempts, p.file_totals, p.best_totals)
+
+
+def similar_solutions(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    return similarity.similar_solutions(plan(spark, data_dir, policy).t.quiz_submissions)
+
+
 def problem_topics(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
     return plan(spark, data_dir, policy).problem_topics
 
