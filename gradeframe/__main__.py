@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     e = sub.add_parser("land")
     e.add_argument("export_dir")
     e.add_argument("data_dir")
-    e.add_argument("--assignment", default=None, help="id of the gradebook assignment that the grades go to")
+    e.add_argument("--assignment", action="append", default=[], metavar="[COURSE/FILE=]ID",
+                   help="id of the gradebook assignment that the grades of one export, or of all others, go to")
     g = sub.add_parser("grade-reports")
     g.add_argument("data_dir")
     g.add_argument("out_dir")
@@ -66,7 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         write_table(df, args.out_dir, keys)
         print(json.dumps({"job": args.name, "out": args.out_dir}))
     elif args.command == "land":
-        print(json.dumps(land_exports_run(spark, args.export_dir, args.data_dir, args.assignment)))
+        own = dict(a.rsplit("=", 1) for a in args.assignment if "=" in a)
+        common = next((a for a in args.assignment if "=" not in a), None)
+        print(json.dumps(land_exports_run(spark, args.export_dir, args.data_dir, common, own)))
     elif args.command == "grade-reports":
         print(json.dumps(grade_reports_run(spark, args.data_dir, args.out_dir, args.grade_table)))
     elif args.command == "grade-quiz":
