@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeframe.functions import canonical_topic, is_present, seconds_between, topic_column
 from gradeframe.operators.scoring import file_divisors
-from gradeframe.operators.stats import equal_width_histogram, exact_percentiles
+from gradeframe.operators.stats import equal_width_histogram, exact_percentiles, nearest_rank
 from gradeframe.policy import DEFAULT_POLICY, REASON_LATE, REASON_VERSION, QuizPolicy
 
 PERCENTILE_LEVELS = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -94,15 +94,12 @@ def quiz_file_stats(landed: DataFrame, flagged: DataFrame) -> DataFrame:
 def late_submission_profile(violations: DataFrame) -> DataFrame:
     """How late the late attempts were, per file (lower median by nearest rank)."""
     late = violations.where(F.col("reason") == REASON_LATE)
-    base = late.groupBy("course_id", "file").agg(
+    return late.groupBy("course_id", "file").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.count_distinct("email").alias("late_students"),
+        nearest_rank("seconds_past_due", 0.5).cast(late.schema["seconds_past_due"].dataType).alias("median_seconds"),
         F.max("seconds_past_due").alias("max_seconds"),
     )
-    med = exact_percentiles(late, ["course_id", "file"], "seconds_past_due", [0.5]).select(
-        "course_id", "file", F.col("value").alias("median_seconds"))
-    return base.join(med, ["course_id", "file"], "left").select(
-        "course_id", "file", "late_rows", "late_students", "median_seconds", "max_seconds")
 
 
 def version_mismatch_by_version(flagged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ WITH j AS (
     ON q.course_id = l.course_id AND q.file = l.file AND q.row_no = l.row_no
   LEFT JOIN attendance a ON a.course_id = l.course_id AND a.email = l.email
 ), r AS (
-  SELECT j.*, submitted > cutoff AS late,
+  SELECT j.*, coalesce(submitted > cutoff, false) AS late,
          coalesce((version = '1' AND student_num % 10 IN (0, 1, 2, 3))
                   OR (version = '2' AND student_num % 10 IN (4, 5, 6))
                   OR (version = '3' AND student_num % 10 IN (7, 8, 9)), false) AS version_ok

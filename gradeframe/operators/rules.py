@@ -50,7 +50,9 @@ def cutoff_column(slot_start: Column, slot_end: Column, time_out: Column, grace:
 
 def rule_outcome(late: Column, present: Column, version_ok: Column,
                  enforce_attendance: Column, enforce_version: Column) -> tuple[Column, Column]:
-    """``(kept, reasons)`` of one attempt from its rule inputs."""
+    """``(kept, reasons)`` of one attempt from its rule inputs. Where a slot lies too
+    far away to have a date, nothing is late."""
+    late = F.coalesce(late, F.lit(False))
     att_reason = F.when(enforce_attendance, F.lit(REASON_ATTENDANCE)).otherwise(
         F.lit(REASON_ATTENDANCE + IGNORED_SUFFIX))
     ver_reason = F.when(enforce_version, F.lit(REASON_VERSION)).otherwise(F.lit(REASON_VERSION + IGNORED_SUFFIX))

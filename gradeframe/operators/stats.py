@@ -1,64 +1,28 @@
 """Distribution statistics that stay distributed when one group is huge.
 
-* ``exact_percentiles`` finds nearest-rank percentiles without sorting a whole
-  group in one task: values are first counted per distinct value (map-side
-  combine), an approximate quantile sketch per group cuts the distinct values
-  into ``buckets`` ranges of similar weight, cumulative counts are taken over
-  the bucket totals (a few rows per group), and only the bucket holding each
-  requested rank is ranked exactly.
+* ``exact_percentiles`` counts each group's distinct values where they are, merges
+  the counts and reads nearest-rank percentiles off them.
 * ``equal_width_histogram`` counts values into fixed bins with one partial
   aggregation and supplies empty bins from a generated sequence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, levels: list[float],
-                      buckets: int = 64, accuracy: int = 10000) -> DataFrame:
-    """Nearest-rank percentiles: for each group and level q, the value at rank
-    ``ceil(q * n)`` (at least 1) in ascending order. Columns: groups, q, n, value."""
-    g = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).alias("v"))
-    counts = vals.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("c"))
+def nearest_rank(value: str, level: float) -> Column:
+    """The value at rank ``ceil(level * n)`` of ``n`` in ascending order, as an aggregate; nulls don't count."""
+    return F.expr(f"percentile_disc({float(level)}D) WITHIN GROUP (ORDER BY `{value}`)")
 
-    cut_levels = [i / buckets for i in range(1, buckets)]
-    if cut_levels:
-        cuts = vals.groupBy(*g).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array_distinct(F.percentile_approx("v", cut_levels, accuracy)).alias("cuts"))
-        # bucket = number of cut points strictly below the value, so equal values share a bucket
-        bucketed = counts.join(cuts, g).withColumn("b", F.size(F.filter("cuts", lambda x: x < F.col("v"))))
-    else:
-        cuts = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-        bucketed = counts.join(cuts, g).withColumn("b", F.lit(0))
-    per_bucket = bucketed.groupBy(*g, "b").agg(F.sum("c").alias("bc"))
-    wb = Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("cum_hi", F.sum("bc").over(wb)).withColumn(
-        "cum_lo", F.col("cum_hi") - F.col("bc"))
 
-    lv = F.explode(F.array(*[F.lit(float(q)) for q in levels])).alias("q")
-    targets = (
-        cuts.select(*g, "n", lv)
-        .withColumn("rank", F.greatest(F.lit(1), F.ceil(F.col("q") * F.col("n")).cast("long")))
-    )
-    hit = (
-        targets.join(per_bucket, g)
-        .where((F.col("rank") > F.col("cum_lo")) & (F.col("rank") <= F.col("cum_hi")))
-        .select(*g, "q", "n", "rank", "b", "cum_lo")
-    )
-    wanted = bucketed.join(hit.select(*g, "b").distinct(), [*g, "b"], "left_semi")
-    wv = Window.partitionBy(*g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = wanted.withColumn("cum_in", F.sum("c").over(wv)).withColumn(
-        "cum_in_lo", F.col("cum_in") - F.col("c"))
-    return (
-        hit.join(ranked.select(*g, "b", "v", "cum_in", "cum_in_lo"), [*g, "b"])
-        .where((F.col("rank") - F.col("cum_lo") > F.col("cum_in_lo"))
-               & (F.col("rank") - F.col("cum_lo") <= F.col("cum_in")))
-        .select(*g, "q", "n", F.col("v").alias("value"))
-    )
+def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, levels: list[float]) -> DataFrame:
+    """Nearest-rank percentiles: columns ``group_cols``, ``q``, ``n`` and ``value``."""
+    found = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.struct(F.lit(float(q)).alias("q"), nearest_rank(value_col, q).alias("value")) for q in levels]).alias("at"))
+    return found.select(*group_cols, "n", F.inline("at")).select(*group_cols, "q", "n", F.col("value").cast(df.schema[value_col].dataType))
 
 
 def equal_width_histogram(df: DataFrame, group_cols: list[str], value_col: str, bins: int = 15) -> DataFrame:

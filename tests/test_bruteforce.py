@@ -80,16 +80,16 @@ def test_approx_total_quantiles_rank_bounds(spark, data_root):
             assert any(lo <= k <= hi for k in ranks)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_exact_percentiles_match_nearest_rank(spark, buckets):
+@pytest.mark.parametrize("seed", [1, 3, 64])
+def test_exact_percentiles_match_nearest_rank(spark, seed):
     import random
-    rnd = random.Random(buckets)
+    rnd = random.Random(seed)
     # made-up values with heavy ties and one large group
     rows = [("a", float(rnd.randint(0, 40))) for _ in range(700)] + [("b", 1.0)] + [
         ("c", float(rnd.random())) for _ in range(37)]
     df = spark.createDataFrame(rows, "g string, v double")
     levels = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {(r["g"], r["q"]): r["value"] for r in stats.exact_percentiles(df, ["g"], "v", levels, buckets).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in stats.exact_percentiles(df, ["g"], "v", levels).collect()}
     groups = defaultdict(list)
     for g, v in rows:
         groups[g].append(v)

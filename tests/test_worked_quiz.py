@@ -7,7 +7,7 @@ from gradeframe.operators import analytics, rosters
 from gradeframe.plans.quiz import QuizPlan
 from gradeframe.policy import QuizPolicy
 
-from builders import email, worked_tables
+from builders import email, tables, worked_attendance, worked_submissions, worked_tables
 
 GRACE = QuizPolicy(grace_seconds=300)
 
@@ -106,3 +106,10 @@ def test_deterministic_under_repartitioning(spark, plan):
     t.attendance = t.attendance.repartition(3)
     again = QuizPlan(t, GRACE)
     assert sorted(map(tuple, again.grades.collect())) == sorted(map(tuple, plan.grades.collect()))
+
+
+def test_slot_beyond_the_calendar_is_never_late(spark):
+    far = "99999999999.10.1.xlsx"
+    row = {**worked_submissions()[0], "file": far, "submitted_text": "2022-10-11 10:10:00 EDT"}
+    flags = QuizPlan(tables(spark, quiz_submissions=[row], attendance=worked_attendance())).flags.collect()
+    assert [(r["file"], r["kept"], r["reasons"]) for r in flags] == [(far, True, [])]
