@@ -321,3 +321,24 @@ def merge_report_grades(spark: SparkSession, data_dir: str, policy: QuizPolicy =
 
 def attendance_rate_by_section(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
     return analytics.attendance_rate_by_section(plan(spark, data_dir, policy).t.attendance)
+
+
+def quiz_invite_text(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return rosters.quiz_invite_text(p.enrolled, p.slots)
+
+
+def quiz_slot_clashes(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return rosters.quiz_slot_clashes(p.t.gradebook, p.assigned, p.slots)
+
+
+def report_grades_by_roster_email(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return reports.report_grades_by_roster_email(p.t.problem_reports, p.t.total_reports, p.upload_targets, p.assignments,
+                                                 p.t.gradebook, p.t.roster)
+
+
+def quiz_feedback(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    p = plan(spark, data_dir, policy)
+    return audit.quiz_feedback(p.grades, p.flagged, p.best_attempts, p.best_totals)

@@ -103,3 +103,32 @@ def ungraded_reason_counts(ungraded: DataFrame) -> DataFrame:
         .groupBy("course_id", "reason")
         .agg(F.count_distinct("email").alias("students"))
     )
+
+
+def quiz_feedback(grades: DataFrame, flagged: DataFrame, best: DataFrame, best_totals: DataFrame) -> DataFrame:
+    """How each quiz grade came about: for every file that the student submitted to and
+    every problem attempted in it, the counted score, the attempts and the reasons that rules gave.
+
+    A problem that only others have a valid attempt at counts 0, one that nobody has counts for no one (null).
+    """
+    file, problem = ["course_id", "file"], ["course_id", "file", "problem_id"]
+    own = flagged.where(F.col("email").isNotNull()).groupBy(*problem, "email").agg(
+        F.count_distinct("row_no").alias("attempts"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons"))
+    counted = best.select(*problem, F.lit(0.0).alias("counted")).distinct()
+    entries = (
+        own.select(*file, "email").distinct().join(flagged.select(*problem).distinct(), file)
+        .join(own, [*problem, "email"], "left")
+        .join(best.select(*problem, "email", "best_score"), [*problem, "email"], "left")
+        .join(counted, problem, "left")
+        .select("course_id", "email", F.struct(
+            "file", "problem_id", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+            F.coalesce("best_score", "counted").alias("score"),
+            F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")).alias("entry"))
+    )
+    problems = entries.groupBy("course_id", "email").agg(F.array_sort(F.collect_list("entry")).alias("problems"))
+    return (
+        grades.select("course_id", "row_no", "email", "student", "points").distinct()
+        .join(problems, ["course_id", "email"])
+        .join(best_totals.select("course_id", "email", F.col("best_file").alias("graded_file")), ["course_id", "email"], "left")
+        .select("course_id", "row_no", "email", "student", "points", "graded_file", "problems")
+    )

@@ -75,8 +75,10 @@ def resolve_upload_targets(export_files: DataFrame, assignments: DataFrame) -> D
 
 def enrolled_students(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
     """Gradebook students (row_no >= 2), each with every roster row of the course
-    having exactly the same login; no match keeps the student with null email."""
-    ro = roster.where(F.col("login").isNotNull()).select("course_id", "login", "email")
+    having exactly the same login; no match keeps the student with null email. ``roster_row``
+    is the roster row that gave the email."""
+    ro = roster.where(F.col("login").isNotNull()).select(
+        "course_id", "login", "email", F.col("row_no").alias("roster_row"))
     return student_rows(gradebook).join(ro, ["course_id", "login"], "left")
 
 

@@ -44,29 +44,56 @@ def problem_report_matrix(problem_reports: DataFrame, total_reports: DataFrame)
     )
 
 
-def grade_problem_reports(problem_reports: DataFrame, total_reports: DataFrame, targets: DataFrame,
-                          assignments: DataFrame, class_rows: DataFrame) -> DataFrame:
-    """Points per class-list row for every usable per-problem report file:
-    summed scores over the file's distinct problems, times points possible."""
-    usable = usable_problem_reports(problem_reports, total_reports)
-    files = _used_files(usable, targets, assignments)
+def _report_fractions(usable: DataFrame) -> DataFrame:
+    """Each email's summed scores in a file over the file's distinct problems."""
     divisor = usable.groupBy(*FILE_KEY).agg(F.count_distinct("problem_id").alias("divisor"))
-    fraction = (
+    return (
         usable.where(F.col("email").isNotNull())
         .withColumn("_score", parse_percent("pct"))
         .groupBy(*FILE_KEY, "email").agg(exact_sum("_score").alias("_sum"))
         .join(divisor, FILE_KEY)
         .select(*FILE_KEY, "email", (F.col("_sum").cast("double") / F.col("divisor")).alias("fraction"))
     )
+
+
+def grade_problem_reports(problem_reports: DataFrame, total_reports: DataFrame, targets: DataFrame,
+                          assignments: DataFrame, class_rows: DataFrame) -> DataFrame:
+    """Points per class-list row for every usable per-problem report file:
+    summed scores over the file's distinct problems, times points possible."""
+    usable = usable_problem_reports(problem_reports, total_reports)
+    files = _used_files(usable, targets, assignments)
     return (
         class_rows.select("course_id", "row_no", "login", "email")
         .join(files, "course_id")
-        .join(fraction, [*FILE_KEY, "email"], "left")
+        .join(_report_fractions(usable), [*FILE_KEY, "email"], "left")
         .select(*FILE_KEY, "header", "row_no", "login", "email",
                 (F.col("fraction") * F.col("points_possible")).alias("points"))
     )
 
 
+def report_grades_by_roster_email(problem_reports: DataFrame, total_reports: DataFrame, targets: DataFrame,
+                                  assignments: DataFrame, gradebook: DataFrame, roster: DataFrame) -> DataFrame:
+    """Report points of roster emails that no gradebook login leads to, so that no
+    import reaches them. ``blank_login`` tells students who are in the gradebook by
+    their number, but without a login."""
+    students = gradebook.where(F.col("row_no") >= 2)
+    logins = students.where(F.col("login").isNotNull()).select("course_id", "login", F.lit(True).alias("found")).distinct()
+    blank = students.where(F.col("login").isNull() & F.col("student_num").isNotNull()).select(
+        "course_id", "student_num", F.lit(True).alias("blank")).distinct()
+    unreachable = (
+        roster.where(F.col("email").isNotNull())
+        .join(logins, ["course_id", "login"], "left").join(blank, ["course_id", "student_num"], "left")
+        .groupBy("course_id", "email").agg(F.count("found").alias("found"), (F.count("blank") > 0).alias("blank_login"))
+        .where("found = 0")
+    )
+    usable = usable_problem_reports(problem_reports, total_reports)
+    return (
+        unreachable.join(_used_files(usable, targets, assignments), "course_id")
+        .join(_report_fractions(usable), [*FILE_KEY, "email"], "left")
+        .select(*FILE_KEY, "header", "email", (F.col("fraction") * F.col("points_possible")).alias("points"), "blank_login")
+    )
+
+
 def score_ratio(total, maximum) -> F.Column:
     """Total / maximum clamped to [0, 1]. With a zero maximum a positive total
     gives 1, a negative one 0, and 0 gives null; a null total stays null."""

@@ -55,13 +55,34 @@ def quiz_invites(assigned: DataFrame) -> DataFrame:
     )
 
 
-def invite_text(invites: DataFrame, title: str) -> DataFrame:
-    """The printable invite block of each slot: a ruled banner, then the list."""
+def quiz_invite_text(enrolled: DataFrame, slots: DataFrame, title: str | None = None) -> DataFrame:
+    """The printable invite block of each slot: a ruled banner with the title (by
+    default the course) and the slot, then its students' emails in the order of the
+    gradebook, those of one student in the order of the roster."""
     rule = "-" * 24
-    return invites.select(
-        "course_id", "slot",
-        F.format_string(f"\n\n{rule}\n%s - QUIZ %s\n\n{rule}\n%s\n\n", F.lit(title), F.col("slot"),
-                        F.col("emails")).alias("text"),
+    students = enrolled.select("course_id", "row_no", "roster_row", "email", extract_practical("section").alias("practical"))
+    listed = students.join(slots.where(F.col("slot").isNotNull()).select("course_id", "practical", "slot"), ["course_id", "practical"])
+    emails = F.array_sort(F.collect_list(F.when(F.col("email").isNotNull(), F.struct("row_no", "roster_row", "email"))))
+    heading = F.col("course_id") if title is None else F.lit(title)
+    return listed.groupBy("course_id", "slot").agg(emails.alias("emails")).select("course_id", "slot", F.concat(
+        F.lit(f"\n\n{rule}\n"), heading, F.lit(" - QUIZ "), F.col("slot"), F.lit(f"\n\n{rule}\n"),
+        F.array_join(F.col("emails.email"), ", "), F.lit("\n\n")).alias("text"))
+
+
+def quiz_slot_clashes(gradebook: DataFrame, assigned: DataFrame, slots: DataFrame) -> DataFrame:
+    """Students whose quizzes in several courses share a slot: a row for each such
+    course, with the others and with the course's slots in which the student has no quiz."""
+    numbers = gradebook.where((F.col("row_no") >= 2) & F.col("student_num").isNotNull()).select("course_id", "row_no", "student_num")
+    held = numbers.join(assigned.where(F.col("slot").isNotNull()).select("course_id", "row_no", "slot"), ["course_id", "row_no"]).select(
+        "student_num", "course_id", "slot").distinct()
+    shared = held.groupBy("student_num", "slot").agg(F.array_sort(F.collect_set("course_id")).alias("courses")).where(F.size("courses") > 1)
+    busy = held.groupBy("student_num").agg(F.collect_set("slot").alias("busy"))
+    offered = slots.groupBy("course_id").agg(F.array_sort(F.collect_set("slot")).alias("offered"))
+    return (
+        shared.select("student_num", "slot", "courses", F.explode("courses").alias("course_id"))
+        .join(busy, "student_num").join(offered, "course_id")
+        .select("student_num", "slot", "course_id", F.array_remove("courses", F.col("course_id")).alias("other_courses"),
+                F.array_except("offered", "busy").alias("free_slots"))
     )
 
 

@@ -17,6 +17,8 @@ DATASETS = ["sf0.001", "odd"]
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if value is None or value is pd.NA or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
         return "<null>"
     if isinstance(value, float):
