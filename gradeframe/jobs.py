@@ -5,12 +5,18 @@ the logic lives in ``gradeframe.operators`` and ``gradeframe.plans``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeframe.operators import (analytics, audit, equating, gradebook, history, identity, items, landing, quality,
                                   reports, rosters, similarity, whatif)
 from gradeframe.plans.quiz import QuizPlan
+from gradeframe.plans.runs import gradebook_imports_run
 from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
+from gradeframe.session import checkpoint_root
+from gradeframe.sinks.writers import read_import_records
 from gradeframe.sources.tables import CourseTables
 
 
@@ -342,3 +348,12 @@ def report_grades_by_roster_email(spark: SparkSession, data_dir: str, policy: Qu
 def quiz_feedback(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
     p = plan(spark, data_dir, policy)
     return audit.quiz_feedback(p.grades, p.flagged, p.best_attempts, p.best_totals)
+
+
+def gradebook_import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records of all import files, written to ``out_dir`` (by default a new folder
+    among the checkpoints) and read back."""
+    paths = gradebook_imports_run(spark, data_dir, out_dir or f"{checkpoint_root(spark)}/imports-{uuid.uuid4().hex}")
+    quiz, report = (read_import_records(spark, path).select("course_id", F.lit(source).alias("source"), "header", "line", *[
+        "student", "user_id", "login", "sis_login", "section", "label", "points"]) for source, path in paths.items())
+    return quiz.unionByName(report)
