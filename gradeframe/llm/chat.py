@@ -13,6 +13,7 @@ A conversation may therefore be spread over many tasks, however long it is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,6 +84,19 @@ def repair(roles: np.ndarray, before: int, after: int | None = None) -> list[int
     return states[::-1] if len(roles) else []
 
 
+#: A turn marker inside a text gets a backslash after its first character, and one more if it has some already.
+_MARKER = re.compile(r"<(\\*)\|im_(start|end)\|>")
+
+
+def escaped(text: str) -> str:
+    """The text without turn markers of its own; ``unescaped`` brings them back."""
+    return _MARKER.sub(r"<\\\1|im_\2|>", text)
+
+
+def unescaped(text: str) -> str:
+    return re.sub(r"<\\(\\*\|im_(?:start|end)\|>)", r"<\1", text)
+
+
 def _turn(role: int, text: str = "") -> str:
     return f"<|im_start|>{ROLES[role]}\n{text}"
 
@@ -93,7 +107,7 @@ CLOSE = "<|im_end|>\n"
 def render(texts: list[str], roles: np.ndarray, states: list[int], before: int, last: bool) -> tuple[list[str], list[str]]:
     """What each turn adds to the transcript, and what was done to it."""
     added, actions = [], []
-    for k, (text, given, state) in enumerate(zip(texts, roles, states)):
+    for k, (text, given, state) in enumerate(zip(map(escaped, texts), roles, states)):
         done = [] if given == state else ["relabel"]
         if MERGES[given, before, state]:
             part = "\n" + text
@@ -139,7 +153,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """One row per turn of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``):
     ``conv_id``, ``turn``, ``position`` (orders the turns of a conversation),
     ``role``, ``new_role``, ``action`` and ``rendered``. The rendered parts of a
-    conversation, joined in order of ``position``, are its transcript.
+    conversation, joined in order of ``position``, are its transcript. Turn markers
+    inside a text are escaped.
 
     Null and unknown roles are relabelled, a null text counts as empty, and turns
     without a number come first. Equal turn numbers are ordered by role and text.

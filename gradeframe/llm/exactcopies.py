@@ -44,10 +44,14 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.transform(F.regexp_extract_all("normal", F.lit(CHUNK), F.lit(0)), lambda chunk: F.struct(
             identifier(chunk).alias("id"), F.unhex(F.sha2(chunk, 256)).alias("digest"))).alias("chunks")))
     chunks = recipes.select("text_sha256", F.inline("chunks"))
-    clashes = chunks.select("id", "digest").distinct().groupBy("id").count().where("count > 1").select("id")
-    apart = chunks.join(clashes, "id").select("text_sha256", F.col("text_sha256").alias("apart")).distinct()
-    keyed = recipes.join(apart, "text_sha256", "left").select(
-        "doc_id", "row", "text_sha256", F.col("chunks.id").alias("ids"), F.coalesce("apart", F.lit("")).alias("apart"))
+    clashes = stored(chunks.groupBy("id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where(
+        "least != most").select("id"))
+    if clashes.isEmpty():
+        marked = recipes.withColumn("apart", F.lit(""))
+    else:
+        apart = chunks.join(clashes, "id").select("text_sha256", F.col("text_sha256").alias("apart")).distinct()
+        marked = recipes.join(apart, "text_sha256", "left").fillna("", "apart")
+    keyed = marked.select("doc_id", "row", "text_sha256", F.col("chunks.id").alias("ids"), "apart")
     groups = keyed.groupBy("ids", "apart").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))

@@ -75,18 +75,31 @@ def _base(text: str, lower: str) -> Iterator[tuple[int, int, int]]:
     yield from ((m.start(), 2, m.end()) for m in _HEX.finditer(text))
 
 
+def _merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the stretches that the spans cover, in order."""
+    out: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if out and start < out[-1][1]:
+            start, end = out[-1][0], max(out.pop()[1], end)
+        out.append((start, end))
+    return out
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind (an index into ``KINDS``) and end of each secret, in order."""
     lower = text.lower()
     spans = list(_base(text, lower))
     if any(word in lower for word in SENSITIVE):
         words, near = [m.span() for m in _SENSITIVE.finditer(text)], 0
+        known, passed = _merged(spans), 0
         for m in _CANDIDATE.finditer(text):
             while near < len(words) and words[near][1] + REACH < m.start():
                 near += 1
             if near == len(words):
                 break
-            if words[near][0] - REACH > m.end() or any(a < m.end() and m.start() < b for a, _, b in spans):
+            while passed < len(known) and known[passed][1] <= m.start():
+                passed += 1
+            if words[near][0] - REACH > m.end() or passed < len(known) and known[passed][0] < m.end():
                 continue
             before, after = text[max(0, m.start() - SURROUNDINGS):m.start()], text[m.end():m.end() + SURROUNDINGS]
             if novelty(m[0], before, after) >= BYTES_PER_CHARACTER:
