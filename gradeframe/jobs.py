@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeframe.operators import (analytics, audit, equating, gradebook, history, identity, items, landing, quality,
-                                  reports, rosters, similarity, whatif)
+from gradeframe.operators import (analytics, audit, equating, gradebook, history, identity, items, landing, leaks,
+                                  quality, reports, rosters, similarity, whatif)
 from gradeframe.plans.quiz import QuizPlan
 from gradeframe.plans.runs import gradebook_imports_run
 from gradeframe.policy import DEFAULT_POLICY, QuizPolicy
@@ -93,6 +93,10 @@ def quiz_item_analysis(spark: SparkSession, data_dir: str, policy: QuizPolicy =
     return items.quiz_item_analysis(plan(spark, data_dir, policy).best_attempts)
 
 
+def slot_leak_trend(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
+    return leaks.slot_leak_trend(plan(spark, data_dir, policy).flagged)
+
+
 def equated_totals(spark: SparkSession, data_dir: str, policy: QuizPolicy = DEFAULT_POLICY) -> DataFrame:
     p = plan(spark, data_dir, policy)
     return equating.equated_totals(p.best_attempts, p.file_totals, p.best_totals)

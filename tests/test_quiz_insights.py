@@ -9,7 +9,7 @@ import itertools
 import numpy as np
 import pytest
 
-from gradeframe.operators import equating, history, items, similarity
+from gradeframe.operators import equating, history, items, leaks, similarity
 
 BEST = "course_id string, file string, email string, problem_id bigint, best_score double"
 
@@ -107,3 +107,21 @@ def test_similar_solutions_equal_all_pairs(spark):
             want[p, a, b] = max(want.get((p, a, b), 0), len(one & other) / len(one | other))
     found = {(r.problem_id, r.email_a, r.email_b): r.similarity for r in similarity.similar_solutions(table).collect()}
     assert found == want and len(want) > 50 and want[1, "exact@example.edu", "five@example.edu"] == 5 / 6
+
+
+def test_trend_over_slots_uses_first_tries_and_mean_ranks(spark):
+    day = [dt.datetime(2022, 10, d, 9) for d in range(1, 5)]
+    # made-up attempts: email, slot, minutes after its start, score, kept
+    attempts = [("a", 0, 5, 0.2, True), ("a", 2, 5, 1.0, True), ("b", 0, 6, 0.4, True), ("b", 0, 6, 0.3, True),
+                ("c", 1, 5, 0.3, True), ("d", 2, 1, 0.1, False), ("d", 2, 9, 0.8, True), (None, 2, 1, 0.0, True)]
+    rows = [("C", 7, e, day[s], day[s] + dt.timedelta(minutes=m), x, k) for e, s, m, x, k in attempts * 2]
+    rows += [("C", 8, "a", day[0], day[0], 0.5, True), ("C", 9, "a", None, day[0], 0.5, True)]
+    flagged = spark.createDataFrame(rows, "course_id string, problem_id bigint, email string, slot_start timestamp_ntz, "
+                                          "submitted timestamp_ntz, score double, kept boolean")
+    found = {r.problem_id: r for r in leaks.slot_leak_trend(flagged).collect()}
+    # first tries: a 0.2 and b 0.3 in slot 0, c 0.3 in slot 1, d 0.8 in slot 2
+    trend = np.corrcoef([1.5, 1.5, 3, 4], [1, 2.5, 2.5, 4])[0, 1]
+    assert tuple(found[7])[2:4] == (4, 3)
+    assert tuple(found[7])[4:] == pytest.approx((0.25, 0.8, trend, trend * 3 ** 0.5), abs=1e-6)
+    assert tuple(found[8])[2:] == (1, 1, 0.5, 0.5, None, None)
+    assert set(found) == {7, 8}
