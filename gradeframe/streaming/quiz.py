@@ -1,10 +1,11 @@
 """Timed-quiz exports processed continuously as whole export files arrive.
 
 The source is a folder that receives quiz exports as Parquet files, each holding
-every row of one export file (files never change after arrival). Spark's file
-source tracks which files were processed in the checkpoint, and
-``maxFilesPerTrigger`` bounds a micro-batch; since a batch holds whole export
-files, the batch code is exactly the batch-mode landing, rules and scoring.
+every row of one or more export files (files never change after arrival). Spark's file
+source tracks which files were processed in the checkpoint. A micro-batch is
+bounded by the volume of its files (or by their number, where a job asks for it),
+so a backlog of many small exports takes few batches. Since a batch holds whole
+export files, the batch code is exactly the batch-mode landing, rules and scoring.
 
 Every job writes through ``gradeframe.streaming.state`` so that a replayed
 batch overwrites its own output: stops and restarts neither lose nor
@@ -26,15 +27,19 @@ from gradeframe.streaming import state
 
 QUIZ_COLUMNS = [f.name for f in SCHEMAS["quiz_submissions"].fields]
 
+#: The files of a micro-batch have about so many bytes, unless their number is given.
+BATCH_BYTES = 1 << 30
 
-def quiz_export_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def _file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Arriving Parquet files (oldest first), in batches of bounded volume or number."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
+def quiz_export_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Quiz export rows as a stream of arriving files (oldest first)."""
-    return (
-        spark.readStream.schema(SCHEMAS["quiz_submissions"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-        .select(*QUIZ_COLUMNS)
-    )
+    return _file_stream(spark, SCHEMAS["quiz_submissions"], source_dir, max_files_per_trigger).select(*QUIZ_COLUMNS)
 
 
 STOP_MESSAGE = "run stopped early on request"
@@ -91,7 +96,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def stream_land_quiz_attempts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                              policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int = 1,
+                              policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int | None = None,
                               stop_after_batches: int | None = None) -> int:
     """Land arriving quiz exports: typed attempts to ``<out>/attempts``, partitioned by
     course, and rejected files to ``<out>/quarantine``. Returns the batches processed."""
@@ -119,7 +124,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- violation log
 
 def stream_violation_log(spark: SparkSession, source_dir: str, attendance: DataFrame, out_dir: str,
-                         checkpoint: str, policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int = 1,
+                         checkpoint: str, policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int | None = None,
                          stop_after_batches: int | None = None) -> int:
     """Append the rule violations of every arriving export to ``<out>/violations``."""
     out = out_dir.rstrip("/")
@@ -159,7 +164,7 @@ SEEN_SCHEMA = T.StructType([T.StructField("course_id", T.StringType()), T.Struct
 
 
 def stream_quiz_grades(spark: SparkSession, source_dir: str, tables: CourseTables, out_dir: str, checkpoint: str,
-                       policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int = 1,
+                       policy: QuizPolicy = DEFAULT_POLICY, max_files_per_trigger: int | None = None,
                        stop_after_batches: int | None = None) -> int:
     """Maintain quiz grades as exports arrive.
 
@@ -227,14 +232,13 @@ WINDOW_STATE_SCHEMA = T.StructType([
 ])
 
 
-def landed_stream(spark: SparkSession, landed_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed attempts (as written by the landing stream) read as a stream."""
-    return (spark.readStream.schema(landed_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(f"{landed_dir.rstrip('/')}/attempts"))
+    return _file_stream(spark, landed_schema(), f"{landed_dir.rstrip('/')}/attempts", max_files_per_trigger)
 
 
 def stream_attempts_per_window(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                               max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> int:
+                               max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> int:
     """Attempt counts per course and ten-minute window, kept current as landed
     attempts arrive.
 

@@ -21,7 +21,10 @@ VERSION = "version"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
-    """Write the rows of a batch, with a folder for each value of the columns ``by``."""
+    """Write the rows of a batch, with a folder for each value of the columns ``by``.
+    Equal values are brought together first, so that a folder gets few files."""
+    if by:
+        df = df.hint("rebalance", *by)
     df.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/{BATCH}={batch_id}")
 
 

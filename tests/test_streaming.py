@@ -84,3 +84,12 @@ def test_activity_windows_equal_batch(spark, root, scratch_dir):
                                            max_files_per_trigger=2, stop_after_batches=stop)
     assert rows(streams.read_attempts_per_window(spark, f"{scratch_dir}/out")) == rows(
         jobs.attempts_per_window(spark, root))
+
+
+def test_a_backlog_of_small_exports_takes_one_batch(spark, root, scratch_dir):
+    src = stage(spark, root, f"{scratch_dir}/arrivals")
+    assert len(list(Path(src).glob("arrival=*"))) > 1
+    tables = CourseTables.load(spark, root)
+    out = {name: (f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ck") for name in ("landed", "violations", "grades", "windows")}
+    assert streams.stream_land_quiz_attempts(spark, src, *out["landed"]) == 1
+    assert rows(streams.read_landed(spark, out["landed"][0])) == rows(jobs.land_quiz_attempts(spark, root))
