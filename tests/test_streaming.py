@@ -94,4 +94,5 @@ def test_a_backlog_of_small_exports_takes_one_batch(spark, root, scratch_dir):
     assert streams.stream_land_quiz_attempts(spark, src, *out["landed"]) == 1
     assert streams.stream_violation_log(spark, src, tables.attendance, *out["violations"]) == 1
     assert streams.stream_quiz_grades(spark, src, tables, *out["grades"]) == 1
+    assert streams.stream_attempts_per_window(spark, out["landed"][0], *out["windows"]) == 1
     assert rows(streams.read_landed(spark, out["landed"][0])) == rows(jobs.land_quiz_attempts(spark, root))
