@@ -109,6 +109,16 @@ def test_similar_solutions_equal_all_pairs(spark):
     assert found == want and len(want) > 50 and want[1, "exact@example.edu", "five@example.edu"] == 5 / 6
 
 
+def test_solutions_are_paired_by_digests_not_by_their_lines(spark):
+    # made-up solutions: two nearly equal ones, and one with nothing in common
+    codes = ["a\nb\nc\nd\ne\nf", "a\nb\nc\nd\ne", "u\nv\nw\nx\ny"]
+    table = spark.createDataFrame([("A", 1, f"s{k}@example.edu", c) for k, c in enumerate(codes)],
+                                  "course_id string, problem_id bigint, email string, solution string")
+    pairs = similarity.similar_sets(similarity.solution_sets(table).drop("email"))
+    assert dict(pairs.dtypes) == {"one": "bigint", "other": "bigint", "similarity": "double"}
+    assert [r.similarity for r in pairs.collect()] == [5 / 6]
+
+
 def test_trend_over_slots_uses_first_tries_and_mean_ranks(spark):
     day = [dt.datetime(2022, 10, d, 9) for d in range(1, 5)]
     # made-up attempts: email, slot, minutes after its start, score, kept
