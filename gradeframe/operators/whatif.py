@@ -34,7 +34,7 @@ def policy_what_if(landed_rows: DataFrame, attendance: DataFrame, scenarios=DEFA
         for g, a, v in scenarios
     ])
     base_sid = list(scenarios).index(tuple(baseline))
-    joined = join_attendance(landed_rows, attendance).where(F.col("email").isNotNull())
+    joined = join_attendance(landed_rows, attendance, with_email=True)
 
     def kept(grace, enforce_attendance, enforce_version) -> Column:
         cutoff = cutoff_column(F.col("slot_start"), F.col("slot_end"), F.col("time_out"), F.lit(int(grace)))
@@ -59,14 +59,10 @@ def policy_what_if(landed_rows: DataFrame, attendance: DataFrame, scenarios=DEFA
     keys = ("sid",)
     totals = best_totals(file_totals(best, keys), keys).select("sid", "course_id", "email", "best_total")
 
-    base = totals.where(F.col("sid") == base_sid).select("course_id", "email", F.col("best_total").alias("_b"))
-    students = totals.select("course_id", "email").distinct()
-    sids = F.explode(F.array(*[F.lit(i) for i in range(len(scenarios))])).alias("sid")
-    grid = (
-        students.select("course_id", "email", sids)
-        .join(totals, ["sid", "course_id", "email"], "left")
-        .join(base, ["course_id", "email"], "left")
-    )
+    # a student's totals side by side, null where a scenario gives none
+    by_student = totals.groupBy("course_id", "email").agg(
+        F.array(*[F.max(F.when(F.col("sid") == i, F.col("best_total"))) for i in range(len(scenarios))]).alias("_totals"))
+    grid = by_student.select("course_id", F.col("_totals")[base_sid].alias("_b"), F.posexplode("_totals").alias("sid", "best_total"))
     s, b = F.col("best_total"), F.col("_b")
     agg = grid.groupBy("course_id", "sid").agg(
         F.count(s).alias("students"), F.avg(s).alias("mean_total"),

@@ -4,6 +4,7 @@ windows, filters and column pruning reaching the Parquet scans."""
 import pytest
 
 from gradeframe import jobs
+from gradeframe.sources.tables import SCHEMAS
 
 BATCH_JOBS = [
     "land_quiz_attempts", "attempt_rule_flags", "best_totals", "grade_quiz", "gradebook_import_rows",
@@ -36,3 +37,14 @@ def test_quiz_scan_prunes_submitted_code(spark, data_root):
 def test_metadata_filter_pushed_to_scan(spark, data_root):
     text = df_text = plan_text(jobs.class_list(spark, str(data_root / "sf0.001")))
     assert "PushedFilters: [IsNotNull(row_no), GreaterThanOrEqual(row_no,2)" in df_text or "GreaterThanOrEqual(row_no,2)" in text
+
+
+def scans_of_exports(spark, folder, job) -> int:
+    """How often a job's plan reads the times in the quiz exports, over tables of one empty row each."""
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([(None,) * len(schema)], schema).write.parquet(f"{folder}/{name}.parquet")
+    return sum("FileScan" in line and "submitted_text" in line for line in plan_text(job(spark, str(folder))).splitlines())
+
+
+def test_alternative_policies_land_the_attempts_for_scores_and_divisors_only(spark, tmp_path):
+    assert scans_of_exports(spark, tmp_path, jobs.policy_what_if) <= 4
