@@ -48,3 +48,7 @@ def scans_of_exports(spark, folder, job) -> int:
 
 def test_alternative_policies_land_the_attempts_for_scores_and_divisors_only(spark, tmp_path):
     assert scans_of_exports(spark, tmp_path, jobs.policy_what_if) <= 4
+
+
+def test_feedback_lands_the_attempts_once(spark, tmp_path):
+    assert scans_of_exports(spark, tmp_path, jobs.quiz_feedback) == 0  # the written attempts are read instead
