@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from gradeframe.llm import (bytebpe, chat, exactcopies, nearcopies, packing, quality, search, secretscan, sentencepieces,
                             store, tokencounts, toxicity)
 from gradeframe.llm.jobs import tokenizer_file
+from gradeframe.llm.textbytes import word_hashes
 
 ODD_TEXTS = ["", None, " ", "a", "two  spaces", "line\nbreaks \n here", "tail ", " head", "▁marker", "naïve café 東京 🙂",
              "<|endoftext|> inside", "</s> inside", "tab\tand\rreturn", "zero​width and  hard space", "x" * 70_000,
@@ -152,6 +153,29 @@ def test_near_copies_among_many_texts_of_one_template(spark):
     assert sum(found[k] == first for k, first in pairs.items() if k % 2) >= 0.95 * len(texts) / 2
 
 
+def test_near_copies_miss_no_link_in_a_large_group(spark):
+    rng = np.random.default_rng(1)
+    template = random_text(rng, 300).split()
+    texts = []
+    for _ in range(400):  # some pairs are just above the limit, most just below
+        changed = list(template)
+        for k in rng.choice(len(changed), rng.integers(2, 12), replace=False):
+            changed[k] = f"new{rng.integers(1 << 30)}"
+        texts.append(" ".join(changed))
+    docs = documents(spark, texts)
+    weigh = nearcopies.shingle_weights(docs, "text")
+    words, bounds = word_hashes(pa.array(texts))
+    profiles = [weigh.profile(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    classes = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if classes[a] != classes[b] and nearcopies.similarity(profiles[a], profiles[b]) >= nearcopies.SIMILARITY:
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if c == high else c for c in classes]
+    assert len(set(classes)) == 237
+    found = {r.doc_id: r.class_id for r in nearcopies.find_near_copies(docs).collect()}
+    assert found == dict(enumerate(classes))
+
+
 def test_secrets_and_novel_strings(spark):
     secret = "q7Zt0Xw9LmP4vRb2Ks8N"
     text = f"api_key = 'abcd1234efgh' and {'0f' * 20}; AKIA{'Q' * 16}. The credential {secret} is new, passphrase aaaaaaaaaaaaaaaa1111"
