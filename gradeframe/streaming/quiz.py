@@ -63,8 +63,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, stop_after_batches: int |
         handler(df, batch_id)
         done["n"] += 1
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # every partition of a running aggregation saves its state in each batch, however little that is; a stream takes
+    # the number from the session when it first starts and keeps it in its checkpoint
+    conf, partitions = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    asked = conf.get(partitions)
+    if output_mode == "update":
+        conf.set(partitions, min(int(asked), stream.sparkSession.sparkContext.defaultParallelism))
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(partitions, asked)
     try:
         query.awaitTermination()
     except Exception as err:
@@ -259,8 +268,14 @@ def stream_attempts_per_window(spark: SparkSession, landed_dir: str, out_dir: st
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark_ = updated.sparkSession
         old = state.latest_snapshot(spark_, f"{out}/window_state", WINDOW_STATE_SCHEMA, before=batch_id)
-        kept = old.join(updated.select(*key), [old[c].eqNullSafe(updated[c]) for c in key], "left_anti")
-        state.write_snapshot(kept.unionByName(updated.select(*key, "n")), f"{out}/window_state", batch_id)
+        # used twice; without this, each use would run the aggregation with all its state anew
+        updated = updated.select(*key, "n").persist()
+        try:
+            kept = old.join(updated.select(*key), [old[c].eqNullSafe(updated[c]) for c in key], "left_anti")
+            merged = kept.unionByName(updated).coalesce(spark_.sparkContext.defaultParallelism)
+            state.write_snapshot(merged, f"{out}/window_state", batch_id)
+        finally:
+            updated.unpersist()
 
     return _run(counts, handle, checkpoint, stop_after_batches, output_mode="update")
 

@@ -2,6 +2,7 @@
 whatever the arrival order and however often the stream stops and resumes."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -75,6 +76,22 @@ def test_grades_independent_of_arrival_order(spark, root, scratch_dir, reverse):
         jobs.grade_quiz(spark, root).where(F.col("points").isNotNull()).select(*key).distinct().count()
 
 
+def test_activity_windows_save_state_in_few_partitions(spark, scratch_dir):
+    schema = streams.landed_schema()
+    attempt = {"course_id": "c", "file": "f", "row_no": 2, "email": "a@example.org", "submitted": datetime(2024, 1, 5, 10, 3)}
+    spark.createDataFrame([tuple(attempt.get(name) for name in schema.fieldNames())], schema).write.parquet(f"{scratch_dir}/landed/attempts")
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        streams.stream_attempts_per_window(spark, f"{scratch_dir}/landed", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+    folders = [name for name in os.listdir(f"{scratch_dir}/ck/state/0") if name.isdigit()]
+    assert 0 < len(folders) <= spark.sparkContext.defaultParallelism
+    assert [(r.attempts, r.students) for r in streams.read_attempts_per_window(spark, f"{scratch_dir}/out").collect()] == [(1, 1)]
+
+
 def test_activity_windows_equal_batch(spark, root, scratch_dir):
     src = stage(spark, root, f"{scratch_dir}/arrivals")
     streams.stream_land_quiz_attempts(spark, src, f"{scratch_dir}/landed", f"{scratch_dir}/ck1",
