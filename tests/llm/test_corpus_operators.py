@@ -176,6 +176,14 @@ def test_near_copies_miss_no_link_in_a_large_group(spark):
     assert found == dict(enumerate(classes))
 
 
+def test_near_copies_move_only_texts_that_are_compared(spark):
+    keyed = spark.range(5000).select(F.xxhash64("id").alias("text_id"), F.col("id").cast("string").alias("text"))
+    wanted = keyed.where("cast(text as int) % 100 = 0").select("text_id")
+    likely = nearcopies.likely_texts(keyed, wanted)
+    assert wanted.subtract(likely.select("text_id")).isEmpty()
+    assert likely.count() < 60
+
+
 def test_secrets_and_novel_strings(spark):
     secret = "q7Zt0Xw9LmP4vRb2Ks8N"
     text = f"api_key = 'abcd1234efgh' and {'0f' * 20}; AKIA{'Q' * 16}. The credential {secret} is new, passphrase aaaaaaaaaaaaaaaa1111"
