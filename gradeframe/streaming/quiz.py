@@ -15,6 +15,9 @@ other, as the audit needs every late attempt.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +85,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, stop_after_batches: int |
     return done["n"]
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once for all its uses in a batch, and released afterwards."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 # ---------------------------------------------------------------- landing
 
 def landed_schema() -> T.StructType:
@@ -189,23 +202,24 @@ def stream_quiz_grades(spark: SparkSession, source_dir: str, tables: CourseTable
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        flagged = rules.flag_attempts(landing.land_quiz_rows(batch, policy), tables.attendance, policy)
-        fresh = scoring.file_totals(scoring.best_attempts(flagged))
         old_best = state.latest_snapshot(spark_, f"{out}/best_totals", BEST_SCHEMA, before=batch_id)
         old_totals = old_best.select("course_id", "email", F.col("best_total").alias("total"),
                                      F.col("best_file").alias("file"), "files")
-        merged = (
-            old_totals.unionByName(fresh.select("course_id", "email", "total", "file", F.lit(1).cast("long")
-                                                .alias("files")))
-            .groupBy("course_id", "email")
-            .agg(F.max("total").alias("best_total"),
-                 F.min_by("file", F.struct(-F.col("total"), F.col("file"))).alias("best_file"),
-                 F.sum("files").alias("files"))
-        )
-        state.write_snapshot(merged, f"{out}/best_totals", batch_id)
-        seen = (state.latest_snapshot(spark_, f"{out}/quiz_files", SEEN_SCHEMA, before=batch_id)
-                .unionByName(batch.select("course_id", "file")).distinct())
-        state.write_snapshot(seen, f"{out}/quiz_files", batch_id)
+        with kept(landing.parse_quiz_rows(batch, policy)) as parsed:
+            flagged = rules.flag_attempts(landing.accepted_rows(parsed), tables.attendance, policy)
+            fresh = scoring.file_totals(scoring.best_attempts(flagged))
+            merged = (
+                old_totals.unionByName(fresh.select("course_id", "email", "total", "file", F.lit(1).cast("long")
+                                                    .alias("files")))
+                .groupBy("course_id", "email")
+                .agg(F.max("total").alias("best_total"),
+                     F.min_by("file", F.struct(-F.col("total"), F.col("file"))).alias("best_file"),
+                     F.sum("files").alias("files"))
+            )
+            state.write_snapshot(merged, f"{out}/best_totals", batch_id)
+            seen = (state.latest_snapshot(spark_, f"{out}/quiz_files", SEEN_SCHEMA, before=batch_id)
+                    .unionByName(parsed.select("course_id", "file")).distinct())
+            state.write_snapshot(seen, f"{out}/quiz_files", batch_id)
 
         best = state.latest_snapshot(spark_, f"{out}/best_totals", BEST_SCHEMA)
         files = state.latest_snapshot(spark_, f"{out}/quiz_files", SEEN_SCHEMA)

@@ -76,6 +76,20 @@ def test_grades_independent_of_arrival_order(spark, root, scratch_dir, reverse):
         jobs.grade_quiz(spark, root).where(F.col("points").isNotNull()).select(*key).distinct().count()
 
 
+def test_grades_read_the_scores_of_a_batch_once(spark, root, scratch_dir, monkeypatch):
+    src, read = stage(spark, root, f"{scratch_dir}/arrivals"), spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    exports = streams.quiz_export_stream
+    monkeypatch.setattr(streams, "quiz_export_stream", lambda *args: exports(*args).withColumn(
+        "pct", F.udf(counted, "string")("pct")))
+    assert streams.stream_quiz_grades(spark, src, CourseTables.load(spark, root), f"{scratch_dir}/out", f"{scratch_dir}/ck") == 1
+    assert read.value == spark.read.parquet(src).count()
+
+
 def test_activity_windows_save_state_in_few_partitions(spark, scratch_dir):
     schema = streams.landed_schema()
     attempt = {"course_id": "c", "file": "f", "row_no": 2, "email": "a@example.org", "submitted": datetime(2024, 1, 5, 10, 3)}
